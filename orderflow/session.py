@@ -46,3 +46,30 @@ def local_session(
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``orderflow`` importable by Python workers, once per application.
+
+    Jobs that run Python on executors (grouped pandas state functions) need
+    the package there. When it is installed on the cluster this is a no-op
+    in effect; otherwise the package is zipped and added with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    flag = "spark.orderflow.shipped"
+    if spark.sparkContext.getConf().get(flag, None) == "true" or spark.conf.get(flag, None) == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    fd, archive = tempfile.mkstemp(prefix="orderflow-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(flag, "true")

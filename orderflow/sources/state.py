@@ -2,7 +2,9 @@
 
 Jobs that upsert, publish or stream need a shared folder that every executor
 and a restarted driver can see. The cluster names it in
-``spark.checkpoint.dir``; a job never falls back to a machine-local folder.
+``spark.checkpoint.dir``; on a cluster a job never falls back to a
+machine-local folder (only a ``local`` master gets a scratch folder when the
+setting is absent).
 Each call gets a fresh sub-folder, so a job only ever writes (and replaces)
 what it created itself.
 """
@@ -10,6 +12,7 @@ what it created itself.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if spark.sparkContext.master.startswith("local"):
+        # One machine: its own scratch folder is shared by definition.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
+        return spark.sparkContext.getCheckpointDir()
     raise MissingCheckpointDir(
         "set spark.checkpoint.dir to a folder shared by the driver and executors"
     )
