@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as the feeds use it: ASCII spaces, tabs and line breaks plus the
-# no-break space (U+00A0) that spreadsheet exports put around values.
-WHITESPACE_CLASS = r"[\s\x{00A0}]"
+# White space as the feeds use it: space, tab, line feed, vertical tab, form
+# feed, carriage return, and the no-break space (U+00A0) that spreadsheet
+# exports put around values.
+WHITESPACE_CLASS = r"[ \t\n\x0B\f\r\x{00A0}]"
 
 # Seller folder inside a landing path: landing/<feed>/seller=<id>/<file>.
 SELLER_PATTERN = r"seller=([^/]*)"

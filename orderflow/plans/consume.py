@@ -23,7 +23,7 @@ from orderflow.plans.publish import (
     read_published_dataset,
 )
 from orderflow.sources import tables
-from orderflow.sources.files import CSV_READ, write_single_csv
+from orderflow.sources.files import CSV_READ, restore_empty, write_single_csv
 from orderflow.sources.state import work_dir
 
 
@@ -49,7 +49,7 @@ def export_sample_csv(
     rows = preview(df, n, order_by)
     write_single_csv(rows, target, staging)
     spark = df.sparkSession
-    return spark.read.options(**CSV_READ).schema(rows.schema).csv(target)
+    return restore_empty(spark.read.options(**CSV_READ).schema(rows.schema).csv(target))
 
 
 # Jobs over a tables directory ------------------------------------------------

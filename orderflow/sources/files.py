@@ -13,7 +13,8 @@ same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Options shared by reading and writing batch CSV files.
 CSV_DIALECT = {
@@ -31,8 +32,12 @@ CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# Spark reads both an empty field and a quoted empty string as null; reading
+# ``""`` as this mark first keeps the two apart (see ``restore_empty``).
+EMPTY_MARK = "\u0000"
 CSV_READ = {
     **CSV_DIALECT,
+    "emptyValue": EMPTY_MARK,
     "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
@@ -40,6 +45,18 @@ CSV_READ = {
 }
 
 
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the empty-string mark back into empty strings in every text column."""
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
@@ -54,7 +71,7 @@ def csv_scan(
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return restore_empty(reader.csv(path))
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
