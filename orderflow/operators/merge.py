@@ -11,10 +11,9 @@ one table per concern:
   dimension;
 * batch diffs: what each orders batch added, carried, changed and dropped.
 
-Merges are aggregations keyed by (seller, order), so they run as partial
-(map-side) aggregations followed by one shuffle on the key; a customer or
-seller holding a large share of rows does not concentrate work, because the
-key includes the order id.
+Merges are keyed by (seller, order): one shuffle on the key, then a ranking
+or aggregation per key. A customer or seller holding a large share of rows
+does not concentrate work, because the key includes the order id.
 """
 
 from __future__ import annotations
@@ -70,26 +69,36 @@ def current_orders(lines: DataFrame) -> DataFrame:
 
     The winner comes from the newest batch holding the key (greatest batch
     time, then greatest path); within that batch the greatest line wins,
-    comparing the values in column order with nulls lowest. That is a single
-    ``max`` over a struct, which Spark computes partially before the shuffle.
-    The result keeps ``source_modified`` so later merges stay correct.
+    comparing the values in column order with nulls lowest. The result keeps
+    ``source_modified`` so later merges stay correct.
     """
-    ranked = lines.filter(F.col("order_id").isNotNull()).select(
-        *ORDER_KEY,
-        F.struct(
+    return _reduce_current(
+        lines.filter(F.col("order_id").isNotNull()).select(
+            *ORDER_KEY,
             F.col("batch_modified").alias("source_modified"),
             F.col("file_path").alias("source_path"),
-            *[F.col(c) for c in ORDER_VALUES],
-        ).alias("line"),
+            *ORDER_VALUES,
+        )
     )
-    return _reduce_current(ranked)
 
 
-def _reduce_current(ranked: DataFrame) -> DataFrame:
+def _reduce_current(rows: DataFrame) -> DataFrame:
+    """Keep the first row per key under the winner order.
+
+    A key's lines sit in different batch files, so a map-side partial
+    aggregation would rarely find two of them in one partition; ranking
+    after one shuffle by key does the same work once, in parallel, and no
+    key is large (an order appears in a handful of batches at most).
+    """
+    winner_first = Window.partitionBy(*ORDER_KEY).orderBy(
+        F.col("source_modified").desc(),
+        F.col("source_path").desc(),
+        *[F.col(c).desc_nulls_last() for c in ORDER_VALUES],
+    )
     return (
-        ranked.groupBy(*ORDER_KEY)
-        .agg(F.max("line").alias("line"))
-        .select(*ORDER_KEY, "line.*")
+        rows.withColumn("__rank", F.row_number().over(winner_first))
+        .filter(F.col("__rank") == 1)
+        .select(*ORDER_KEY, "source_modified", "source_path", *ORDER_VALUES)
     )
 
 
@@ -102,12 +111,7 @@ def merge_current_orders(state: DataFrame | None, lines: DataFrame) -> DataFrame
     incoming = current_orders(lines)
     if state is None:
         return incoming
-    both = state.unionByName(incoming)
-    ranked = both.select(
-        *ORDER_KEY,
-        F.struct("source_modified", "source_path", *ORDER_VALUES).alias("line"),
-    )
-    return _reduce_current(ranked)
+    return _reduce_current(state.unionByName(incoming))
 
 
 # Distinct returns ---------------------------------------------------------------
