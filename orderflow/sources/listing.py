@@ -21,12 +21,15 @@ def is_csv(path: Column) -> Column:
     return path.endswith(".csv")
 
 
+# Plain substring tests rather than regular expressions: Spark infers these
+# predicates onto the line tables through the join on the file path, so they
+# run once per line.
 def has_temporary_segment(path: Column) -> Column:
-    return path.rlike(r"(^|/)_")
+    return path.startswith("_") | path.contains("/_")
 
 
 def has_hidden_segment(path: Column) -> Column:
-    return path.rlike(r"(^|/)\.")
+    return path.startswith(".") | path.contains("/.")
 
 
 def is_batch(listing: DataFrame) -> Column:
