@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.sources import tables
-from orderflow.sources.files import CSV_WRITE, _fs, move_file
+from orderflow.sources.files import CSV_WRITE, _fs, move_file, write_single_csv
 from orderflow.sources.listing import batches
 from orderflow.sources.state import work_dir
 
@@ -130,6 +130,22 @@ def land(
     per_upload = counts[0]
     for c in counts[1:]:
         per_upload = per_upload.unionByName(c)
+    # Winners without a single line still land, as a file holding the header.
+    empty = (
+        plan.filter(F.col("wins"))
+        .join(per_upload, "source_path", "left_anti")
+        .select("feed", "target")
+        .collect()
+    )
+    for row in empty:
+        header = list(FEED_HEADERS[row["feed"]].values())
+        staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
+        blank = spark.createDataFrame([], ", ".join(f"`{h}` string" for h in header))
+        try:
+            write_single_csv(blank, os.path.join(root, row["target"]), staging)
+            written.add(row["target"])
+        except FileExistsError:
+            pass
     landed = spark.createDataFrame([(w,) for w in sorted(written)], "target string")
     return (
         plan.join(per_upload, "source_path", "left")

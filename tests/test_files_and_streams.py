@@ -64,10 +64,16 @@ def test_landing_refuses_second_upload_in_same_second(spark, scratch):
         [("up/a.csv", "O1", "C1", None, "2024-01-01", "1", None), ("up/b.csv", "O2", "C2", None, "2024-01-01", "1", None)],
         ", ".join(f"{c} string" for c in COLUMNS),
     )
+    uploads = uploads.unionByName(spark.createDataFrame(
+        [("up/c.csv", "orders", "S2", t)], "source_path string, feed string, seller_id string, modified timestamp"))
     out = {r.source_path: r for r in land(spark, uploads, {"orders": lines}, scratch).collect()}
     assert out["up/a.csv"].landed_path == "landing/orders/seller=S1/orders_20240301_100000.csv"
     assert out["up/b.csv"].landed_path is None
     assert out["up/a.csv"].lines == 1 and out["up/b.csv"].lines == 1
+    # an upload without lines lands as a header-only file
+    assert out["up/c.csv"].lines == 0
+    with open(os.path.join(scratch, out["up/c.csv"].landed_path), encoding="utf-8") as fh:
+        assert fh.read().strip() == ",".join(FEED_HEADERS["orders"].values())
 
 
 def test_ingest_is_exactly_once_across_restarts(spark, scratch):
