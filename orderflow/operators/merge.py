@@ -199,23 +199,35 @@ def _same_line(a: str, b: str) -> Column:
 def order_versions(lines: DataFrame) -> DataFrame:
     """Version history of each order: a new version whenever its line changes.
 
-    Per key, batches are ordered by time then path; a batch starts a version
-    when its line differs (nulls equal) from the previous batch's line. Valid
-    intervals run from a version's first batch to the next version's first.
-    Both windows share the key partitioning, so there is one shuffle.
+    Per key, batches are ordered by time then path; a batch's line is its
+    greatest line for the key, and it starts a version when it differs (nulls
+    equal) from the previous batch's line. Valid intervals run from a
+    version's first batch to the next version's first.
+
+    Everything runs in one window specification: after a single shuffle by
+    key and one sort (time, path, then line descending), each batch's line
+    is the first row of its file, and the version boundaries and intervals
+    come from ``lag``/``lead`` over those rows, which keep the same order.
     """
-    per_batch = batch_order_lines(lines)
-    by_time = Window.partitionBy(*ORDER_KEY).orderBy("batch_modified", "file_path")
-    flagged = per_batch.withColumn("previous", F.lag("line").over(by_time)).filter(
+    spec = Window.partitionBy(*ORDER_KEY).orderBy(
+        "batch_modified", "file_path", *[F.col(f"line.{c}").desc_nulls_last() for c in ORDER_VALUES]
+    )
+    rows = lines.filter(F.col("order_id").isNotNull()).select(
+        *ORDER_KEY, "file_path", "batch_modified", _line(*ORDER_VALUES).alias("line")
+    )
+    previous_file = F.lag("file_path").over(spec)
+    heads = rows.withColumn("__head", previous_file.isNull() | (previous_file != F.col("file_path"))).filter(
+        F.col("__head")
+    )
+    flagged = heads.withColumn("previous", F.lag("line").over(spec)).filter(
         F.col("previous").isNull() | ~_same_line("line", "previous")
     )
-    starts = Window.partitionBy(*ORDER_KEY).orderBy("batch_modified", "file_path")
     return flagged.select(
         *ORDER_KEY,
-        F.row_number().over(starts).cast("int").alias("version"),
+        F.row_number().over(spec).cast("int").alias("version"),
         *[F.col(f"line.{c}").alias(c) for c in ORDER_VALUES],
         F.col("batch_modified").alias("valid_from"),
-        F.lead("batch_modified").over(starts).alias("valid_to"),
+        F.lead("batch_modified").over(spec).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
