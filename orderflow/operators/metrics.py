@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import reason_label, strict_date
 from orderflow.operators.merge import ORDER_KEY
+from orderflow.sources.state import work_dir, write_snapshot
 from orderflow.operators.reconcile import (
     current_and_returns,
     order_return_flags,
@@ -252,8 +253,15 @@ def days_to_return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_return_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row per seller."""
+    """One summary row per seller.
+
+    Current orders and distinct returns feed four branches here, so both are
+    stored once in the shared job folder and read back.
+    """
     current, returns = current_and_returns(spark, tables_dir)
+    root = work_dir(spark, "scorecard")
+    current = spark.read.parquet(write_snapshot(current, root))
+    returns = spark.read.parquet(write_snapshot(returns, root))
     return scorecard(current, returns)
 
 

@@ -19,6 +19,7 @@ from orderflow.functions import strict_date
 from orderflow.operators.metrics import days_to_return
 from orderflow.operators.reconcile import current_and_returns, reconcile
 from orderflow.sources import tables
+from orderflow.sources.state import work_dir, write_snapshot
 
 # Relative standard deviation asked of HyperLogLog++ for daily customers.
 DISTINCT_RSD = 0.01
@@ -71,7 +72,23 @@ def delay_quantiles(reconciled: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
+def returned_customer_products(reconciled: DataFrame) -> DataFrame:
+    """Distinct (customer, product) pairs of returned orders, both non-null."""
+    return (
+        reconciled.filter(
+            F.col("returned") & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
+        )
+        .select("customer_id", "product_id")
+        .distinct()
+    )
+
+
 def co_returned_pairs(reconciled: DataFrame, degree_limit: int = PAIR_DEGREE_LIMIT) -> DataFrame:
+    """Unordered product pairs returned by at least two distinct customers."""
+    return pairs_from_customer_products(returned_customer_products(reconciled), degree_limit)
+
+
+def pairs_from_customer_products(cp: DataFrame, degree_limit: int = PAIR_DEGREE_LIMIT) -> DataFrame:
     """Unordered product pairs returned by at least two distinct customers.
 
     The count for a pair is the number of customers whose returned products
@@ -90,13 +107,6 @@ def co_returned_pairs(reconciled: DataFrame, degree_limit: int = PAIR_DEGREE_LIM
     row. Heavy customers number at most (returned customer-products) /
     ``degree_limit``.
     """
-    cp = (
-        reconciled.filter(
-            F.col("returned") & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
-        )
-        .select("customer_id", "product_id")
-        .distinct()
-    )
     degree = cp.groupBy("customer_id").agg(F.count(F.lit(1)).alias("degree"))
     tagged = cp.join(degree, "customer_id")
     light = tagged.filter(F.col("degree") <= degree_limit).select("customer_id", "product_id")
@@ -159,6 +169,13 @@ def approx_return_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def co_returned_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product pairs returned together by at least two customers."""
+    """Product pairs returned together by at least two customers.
+
+    The customer-product set is used by several branches of the plan, so it
+    is stored once in the shared job folder and read back rather than
+    recomputed from the lines by each branch.
+    """
     current, returns = current_and_returns(spark, tables_dir)
-    return co_returned_pairs(reconcile(current, returns))
+    cp = returned_customer_products(reconcile(current, returns))
+    stored = spark.read.parquet(write_snapshot(cp, work_dir(spark, "co_returned")))
+    return pairs_from_customer_products(stored)
