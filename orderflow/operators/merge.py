@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.plans.catalog import register_table
 from orderflow.sources import tables
 from orderflow.sources.listing import batch_lines, batches
 from orderflow.sources.state import work_dir, write_snapshot
@@ -275,24 +276,49 @@ def snapshot_diff(lines: DataFrame, listing: DataFrame) -> DataFrame:
 # Jobs over a tables directory ------------------------------------------------
 
 
-def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored(spark: SparkSession, table: str | None) -> DataFrame | None:
+    if table and spark.catalog.tableExists(table):
+        return spark.table(table)
+    return None
+
+
+def current_orders_upsert(
+    spark: SparkSession, tables_dir: str, table: str | None = None
+) -> DataFrame:
     """Fold every orders batch into a persistent current-orders table.
 
-    The table is written as a Parquet snapshot in the shared job folder and
-    read back, so downstream work starts from the stored table rather than
-    the merge's lineage.
+    The merged table is written as a new Parquet snapshot in the shared job
+    folder and read back, so downstream work starts from the stored table
+    rather than the merge's lineage. With ``table`` (a catalog name), the
+    existing table is the starting state and the name is re-pointed at the new
+    snapshot afterwards; running again over the same batches changes nothing.
     """
     root = work_dir(spark, "current_orders")
-    merged = merge_current_orders(None, order_batch_lines(spark, tables_dir))
+    merged = merge_current_orders(_stored(spark, table), order_batch_lines(spark, tables_dir))
     path = write_snapshot(merged, root)
+    if table:
+        register_table(spark, table, path)
     return spark.read.parquet(path).select(*CURRENT_ORDER_COLUMNS)
 
 
-def distinct_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold every returns batch into a persistent distinct-returns table."""
+def distinct_returns_job(
+    spark: SparkSession, tables_dir: str, table: str | None = None
+) -> DataFrame:
+    """Fold every returns batch into a persistent distinct-returns table.
+
+    With ``table``, the stored table and its bookmark of merged batches
+    (``<table>_batches``) are the starting state, so a batch already merged is
+    skipped and replaying it changes nothing.
+    """
     root = work_dir(spark, "distinct_returns")
-    state, _ = merge_distinct_returns(None, None, return_batch_lines(spark, tables_dir))
+    bookmark = f"{table}_batches" if table else None
+    state, merged = merge_distinct_returns(
+        _stored(spark, table), _stored(spark, bookmark), return_batch_lines(spark, tables_dir)
+    )
     path = write_snapshot(state, root)
+    if table:
+        register_table(spark, bookmark, write_snapshot(merged, root))
+        register_table(spark, table, path)
     return spark.read.parquet(path).select(*DISTINCT_RETURN_COLUMNS)
 
 

@@ -44,7 +44,7 @@ def batches_of_orders(spark):
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.select(sorted(df.columns)).collect())
+    return sorted((tuple(r) for r in df.select(sorted(df.columns)).collect()), key=repr)
 
 
 def test_current_orders_winner_and_any_merge_order(spark):
@@ -94,3 +94,16 @@ def test_versions_start_only_on_change(spark):
     assert [(r.version, r.quantity, r.is_current) for r in rows] == [(1, "1", False), (2, "3", False), (3, "1", True)]
     assert rows[0].valid_to == rows[1].valid_from == T0 + dt.timedelta(days=2)
     assert rows[2].valid_to is None
+
+
+def test_upsert_jobs_into_named_tables_are_replay_safe(spark, tables_dir):
+    from orderflow.operators.merge import current_orders_upsert, distinct_returns_job
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS upsert_check")
+    first = as_set(current_orders_upsert(spark, tables_dir, table="upsert_check.current_orders"))
+    again = as_set(current_orders_upsert(spark, tables_dir, table="upsert_check.current_orders"))
+    assert first == again
+    assert as_set(spark.table("upsert_check.current_orders").drop("source_modified")) == first
+    r1 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
+    r2 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
+    assert r1 == r2
