@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.plans.catalog import register_table, sql_query
+from orderflow.plans.catalog import sql_query
 from orderflow.plans.publish import (
     PUBLISHED_COLUMNS,
     SAMPLE_ORDER,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from orderflow.operators.models import propensity, segments
 from orderflow.operators.notifications import lag_quantiles

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
-from pyspark.sql import functions as F
 
 from orderflow.operators.merge import (
     current_orders,
