@@ -141,3 +141,9 @@ def write_single_csv(df: DataFrame, target: str, staging: str) -> str:
     if not move_file(spark, parts[0], target):
         raise FileExistsError(target)
     return target
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on whatever file system ``path`` names."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath)
