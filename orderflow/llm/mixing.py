@@ -32,7 +32,7 @@ OTHER_TOPIC = "general"
 
 # Target shares are the corpus's own shares raised to this power and scaled to
 # one: below 1, large sources, languages and topics give way to small ones.
-TEMPERATURE = 0.7
+TEMPERATURE = 0.9
 
 TOLERANCE = 1e-3
 SWEEPS_PER_JOB = 4

@@ -166,4 +166,7 @@ def keep_good_documents(docs: DataFrame, policy: str = POLICY) -> DataFrame:
     repeated rows stay repeated.
     """
     whole = docs.select(F.struct("*").alias("doc_id"), "text")
-    return quality_ledger(whole).where(passes(F.col("failures"), policy)).select("doc_id.*")
+    # Testing a row number too keeps Spark from merging the test into the
+    # measurements, which would then be repeated for every word.
+    judged = quality_ledger(whole).withColumn("at", F.monotonically_increasing_id())
+    return judged.where(passes(F.col("failures"), policy) & (F.col("at") >= 0)).select("doc_id.*")

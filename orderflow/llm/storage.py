@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from orderflow.sources.state import work_dir, write_snapshot
 
@@ -15,3 +15,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(write_snapshot(df, work_dir(spark, name)))
+
+
+# A side of a join up to this size is sent to all executors, so that texts stay
+# where they are; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(side: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcasting if its measured size allows it.
+
+    ``row_bytes`` says how large a row is in memory.
+    """
+    size = side.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return F.broadcast(side) if size <= BROADCAST_BYTES else side
