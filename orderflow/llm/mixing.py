@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from orderflow.llm.storage import stored
+from orderflow.llm.storage import broadcast_if_small, stored
 from orderflow.llm.words import SPACE_CLASS, text_or_empty
 from orderflow.sources.tables import read_table
 
@@ -128,6 +128,7 @@ def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) ->
     plan = sampling_plan(light, temperature).select(
         *[F.col(d).alias(f"plan_{d}") for d in DIMENSIONS], "probability"
     )
+    plan = broadcast_if_small(stored(plan, "mixing"), 256)
     whole = docs.select(F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"), topic_of(F.col("text")).alias("topic"),
                         token_count(F.col("text")).alias("tokens"))
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))

@@ -20,9 +20,11 @@ from orderflow.llm.words import text_or_empty
 from orderflow.sources.tables import read_table
 
 SHARDS = 16
-# Ranges are what one task sorts; the sample holds about so many keys per range.
-RANGE_BYTES = 256 << 20
+# Text that a range stands for. A task sorts the range's records, some 50 bytes
+# each, without the texts.
+RANGE_BYTES = 16 << 30
 MIN_RANGES = 64
+# Size of the sample, in keys per range.
 KEYS_PER_RANGE = 200
 # A range over this multiple of the mean is subdivided.
 OVERFULL = 2.0
