@@ -91,9 +91,8 @@ def with_ranges(texts: DataFrame, ranges: DataFrame, how: str = "inner") -> Data
         ranges.groupBy("doc_id", "key").agg(F.collect_list("range").alias("ranges")).withColumnsRenamed({"doc_id": "of", "key": "of_key"}),
         "repeats",
     )
-    side = broadcast_if_small(lists, F.size("ranges") * 32 + 64)
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key"))
-    return texts.join(side, same, how).select("doc_id", "key", "text", "ranges")
+    return texts.join(lists, same, how).select("doc_id", "key", "text", "ranges")
 
 
 def _windows(units_of: Units, length: int):
