@@ -14,6 +14,7 @@ of fixed size in which rare words may share a slot, however large the vocabulary
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderflow.llm.bpe import slices
+from orderflow.llm.grams import paired
 from orderflow.llm.storage import broadcast_if_small, stored
 from orderflow.llm.words import SPACE_CLASS, text_or_empty, words
 from orderflow.sources.tables import read_table
@@ -33,13 +35,12 @@ SIMILARITY = 0.8
 SLOT_BITS = 25
 BLOCK_BITS = 15
 
+# Text scanned at once by a worker, in bytes.
+SLICE_BYTES = 1 << 20
 
-def _word_codes(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """Words per text, each word's number in the slice, and hashes by number."""
-    split = pc.ascii_split_whitespace(texts)
-    coded = split.flatten().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    return split, coded.indices.to_numpy(), hashes
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# A random number for each byte value.
+_BYTE_UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,13 +53,56 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()[filled]], upto[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64, and of its inverse."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+
+
+class ScannedWords:
+    """Hashes and places of all words in a slice of texts, found on whole arrays."""
+
+    def __init__(self, texts: pa.Array):
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = texts.buffers()[2]
+        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.array([], np.uint8)
+        self.begin = (offsets - offsets[0]).astype(np.int64)
+        filled = np.concatenate([[False], ~_IS_SPACE[data], [False]])
+        # A word also ends where its text does.
+        starts, ends = filled[1:-1] & ~filled[:-2], filled[1:-1] & ~filled[2:]
+        edges = self.begin[(self.begin > 0) & (self.begin < len(data))]
+        starts[edges] = filled[1:-1][edges]
+        ends[edges - 1] = filled[1:-1][edges - 1]
+        self.at = np.flatnonzero(starts)
+        forth, back = _powers(1 << max(20, (len(data) + 1).bit_length()))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_UNITS[data] * forth[: len(data)])])
+
+        def hashed(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+            plain = (sums[hi] - sums[lo]) * back[lo]
+            return paired(plain, plain)
+
+        self.hashed = hashed
+        self.hashes = hashed(self.at, np.flatnonzero(ends) + 1)
+        self.slots = (self.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        self.newlines = newlines = np.flatnonzero(data == 10)
+        self.doc = np.searchsorted(self.begin, self.at, "right") - 1
+        before = np.searchsorted(newlines, self.at)
+        self.line_no = before - np.searchsorted(newlines, self.begin)[self.doc]
+        self.line = before + self.doc  # differs between any two lines with words
+
+    def line_hashes(self, words: np.ndarray) -> np.ndarray:
+        """Hashes of the whole lines that the given words stand in."""
+        doc, bounds = self.doc[words], np.concatenate([[-1], self.newlines, [self.begin[-1]]])
+        before = self.line[words] - doc
+        return self.hashed(np.maximum(bounds[before] + 1, self.begin[doc]), np.minimum(bounds[before + 1], self.begin[doc + 1]))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lo, hi in slices(batch.column(0)):
-            _, codes, hashes = _word_codes(batch.column(0).slice(lo, hi - lo))
-            slots = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            counts = np.bincount(codes, minlength=len(slots))
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts, pa.int64())], ["slot", "n"])
+        for lo, hi in slices(batch.column(0), SLICE_BYTES):
+            slots, counts = np.unique(ScannedWords(batch.column(0).slice(lo, hi - lo)).slots, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(counts, pa.int64())], ["slot", "n"])
 
 
 def _pack_counts(rows):
@@ -81,52 +125,42 @@ def word_count_table(texts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(table):
-    """Per line that may have a match: size, summary and prefix of its word set."""
-
-    def lines_of(texts: pa.Array) -> dict[str, pa.Array]:
-        split = pc.split_pattern(texts, "\n")
-        lines, begin = split.flatten(), split.offsets.to_numpy() - split.offsets[0].as_py()
-        words_, codes, hashes = _word_codes(lines)
-        common = table.value[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-        by_rarity = np.lexsort((hashes, common))
-        rank = np.empty(len(hashes), np.uint64)
-        rank[by_rarity] = np.arange(len(hashes), dtype=np.uint64)
-        line_of = np.repeat(np.arange(len(lines), dtype=np.uint64), pc.list_value_length(words_).to_numpy())
-        filled = np.array(pc.binary_length(words_.flatten()).to_numpy() > 0)
-        keys = np.unique(((line_of << np.uint64(32)) | rank[codes])[filled])
-        line, word = (keys >> np.uint64(32)).astype(np.int64), by_rarity[keys & np.uint64(0xFFFFFFFF)]
-        if not len(line):
-            return {}
+    """Postings: each word in a line's prefix that other lines may have too, with
+    the size and summary of the line's word set, and the line's digest."""
+
+    def postings(texts: pa.Array) -> list:
+        found = ScannedWords(texts)
+        if not len(found.at):
+            return []
+        # Line, then rarity, then hash: one sort puts every line's words in order.
+        number = np.cumsum(np.diff(found.line, prepend=found.line[0]) != 0)
+        line_bits = np.uint64(int(number[-1]).bit_length())
+        common = table.value[found.slots]
+        word = (common.astype(np.uint64) << np.uint64(56)) | (found.hashes >> np.uint64(8))
+        keys = word >> line_bits
+        if line_bits:
+            keys |= number.astype(np.uint64) << (np.uint64(64) - line_bits)
+        order = np.argsort(keys)
+        order = order[np.diff(keys[order], prepend=~keys[order[0]]) != 0]
+        line, word = number[order], word[order]
         heads = np.flatnonzero(np.diff(line, prepend=-1))
         size = np.diff(heads, append=len(line))
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (hashes[word] & np.uint64(63)), heads)
+        bits = np.bitwise_or.reduceat(np.uint64(1) << (found.hashes[order] & np.uint64(63)), heads)
+        digest = found.line_hashes(order[heads])
         place = np.arange(len(line)) - np.repeat(heads, size)
         prefix = size - np.ceil(size * SIMILARITY - 1e-9).astype(int) + 1
-        sent = (place < np.repeat(prefix, size)) & (common[word] > 1)
-        per_line = np.add.reduceat(sent, heads, dtype=np.int64)
-        has = per_line > 0
-        at = line[heads[has]]
-        offsets = pa.array(np.concatenate([[0], np.cumsum(per_line[has])]), pa.int32())
-        doc = np.searchsorted(begin, at, "right") - 1
-        taken = lines.take(pa.array(at))
-        return {
-            "doc": doc,
-            "line_no": pa.array(at - begin[doc], pa.int32()),
-            "digest": pa.array(np.fromiter((xxhash.xxh64_intdigest(x) for x in taken.to_pylist()), np.uint64, len(taken)).view(np.int64)),
-            "size": pa.array(size[has], pa.int32()),
-            "bits": pa.array(bits[has].view(np.int64)),
-            "words": pa.ListArray.from_arrays(offsets, pa.array(hashes[word[sent]].view(np.int64))),
-            "places": pa.ListArray.from_arrays(offsets, pa.array(place[sent], pa.int32())),
-            "line": taken,
-        }
+        sent = np.flatnonzero((place < np.repeat(prefix, size)) & (common[order] > 1))
+        of = np.searchsorted(heads, sent, "right") - 1
+        values = (word[sent], digest[of], bits[of], size[of], place[sent], found.line_no[order[sent]])
+        return [found.doc[order[sent]], *(pa.array(x.astype(t)) for x, t in zip(values, ("i8", "i8", "i8", "i4", "i4", "i4")))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column(1)):
-                found = lines_of(batch.column(1).slice(lo, hi - lo))
+            for lo, hi in slices(batch.column(1), SLICE_BYTES):
+                found = postings(batch.column(1).slice(lo, hi - lo))
                 if found:
-                    ids = batch.column(0).slice(lo, hi - lo).take(pa.array(found.pop("doc")))
-                    yield pa.RecordBatch.from_arrays([ids, *found.values()], ["doc_id", *found])
+                    ids = batch.column(0).slice(lo, hi - lo).take(pa.array(found[0]))
+                    yield pa.RecordBatch.from_arrays([ids, *found[1:]], ["doc_id", "word", "digest", "bits", "size", "place", "line_no"])
 
     return run
 
@@ -140,13 +174,22 @@ def _may_match(a: str, b: str) -> Column:
     return (reach >= need) & (differ <= size_a + size_b - 2 * need)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Later lines of the pairs whose actual word sets are similar enough."""
-    side = lambda name: lines.select(F.col("at").alias(name), F.array_distinct(words(F.col("line"))).alias(f"{name}_words"))
-    both = pairs.distinct().join(side("later"), "later").join(side("earlier"), "earlier")
+    pairs = stored(pairs.distinct(), "line_dedup")
+    ends = pairs.select(F.col("later").alias("at")).unionAll(pairs.select("earlier")).distinct()
+    wanted = ends.groupBy(F.col("at.doc_id").alias("of")).agg(F.collect_list("at.line_no").alias("numbers"))
+    wanted = broadcast_if_small(stored(wanted, "line_dedup"), F.size("numbers") * 4 + 64)
+    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
+        "doc_id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("line_no")
+    )
+    lines = chosen.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(words(F.get("lines", "line_no"))).alias("words"))
+    lines = stored(lines, "line_dedup")
+    side = lambda name: lines.select(F.col("at").alias(name), F.col("words").alias(f"{name}_words"))
+    both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
     shared = F.size(F.array_intersect("later_words", "earlier_words"))
     union = F.size("later_words") + F.size("earlier_words") - shared
-    return both.where(shared >= SIMILARITY * union - 1e-9).select("later").distinct()
+    return stored(both.where(shared >= SIMILARITY * union - 1e-9).select("later").distinct(), "line_dedup")
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
@@ -158,24 +201,19 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     """
     table = docs.sparkSession.sparkContext.broadcast(word_count_table(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, line_no int, digest long, size int, bits long, words array<long>, places array<int>, line string"
-    found = stored(docs.mapInArrow(_prefixes(table), schema), "line_dedup")
-
-    # The place of a text's first occurrence stands for all lines with that text.
-    place = F.struct("doc_id", "line_no")
-    firsts = found.groupBy("digest", "size", "bits").agg(F.min(place).alias("at"))
-    single = found.withColumn("at", place).join(firsts, ["digest", "size", "bits", "at"], "left_semi")
-    single = stored(single.select("at", "size", "bits", "words", "places", "line"), "line_dedup")
-    exploded = single.select("at", "size", "bits", F.explode(F.arrays_zip("words", "places")).alias("w"))
-    postings = stored(exploded.select(F.col("w.words").alias("word"), F.struct("at", "size", "bits", F.col("w.places").alias("place")).alias("x")), "line_dedup")
-
-    pivots = postings.groupBy("word").agg(F.min("x").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = postings.join(pivots, "word").where((F.col("x.at") > F.col("first.at")) & _may_match("x", "first"))
-    settled = stored(_verified(near.select(F.col("x.at").alias("later"), F.col("first.at").alias("earlier")), single), "line_dedup")
-    left = postings.join(settled, F.col("x.at") == F.col("later"), "left_anti")
-    others = postings.join(pivots, "word").where(F.col("x.at") > F.col("first.at")).select("word", F.col("x").alias("y"))
-    rest = left.join(others, "word").where((F.col("x.at") > F.col("y.at")) & _may_match("x", "y"))
-    return settled.unionAll(_verified(rest.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier")), single)).distinct()
+    schema = f"doc_id {id_type}, word long, digest long, bits long, size int, place int, line_no int"
+    found = docs.select("doc_id", "text").mapInArrow(_prefixes(table), schema)
+    # The place of a line's first occurrence stands for all lines with its text.
+    firsts = found.groupBy("word", "digest", "bits", "size", "place").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
+    postings = stored(firsts.select("word", F.struct("at", "size", "bits", "place").alias("x")), "line_dedup")
+
+    pivots = stored(postings.groupBy("word").agg(F.min("x").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line_dedup")
+    later = stored(postings.join(pivots, "word").where(F.col("x.at") > F.col("first.at")), "line_dedup")
+    near = later.where(_may_match("x", "first"))
+    settled = _verified(near.select(F.col("x.at").alias("later"), F.col("first.at").alias("earlier")), docs)
+    left = later.join(settled, F.col("x.at") == F.col("later"), "left_anti").select("word", "x")
+    rest = left.join(later.select("word", F.col("x").alias("y")), "word").where((F.col("x.at") > F.col("y.at")) & _may_match("x", "y"))
+    return settled.unionAll(_verified(rest.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier")), docs)).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
