@@ -175,7 +175,10 @@ def _may_match(a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Later lines of the pairs whose actual word sets are similar enough."""
+    """Later lines of the pairs whose whole word sets are similar enough.
+
+    Words are compared by their 64-bit hashes, which take less room in a shuffle.
+    """
     pairs = stored(pairs.distinct(), "line_dedup")
     ends = pairs.select(F.col("later").alias("at")).unionAll(pairs.select("earlier")).distinct()
     wanted = ends.groupBy(F.col("at.doc_id").alias("of")).agg(F.collect_list("at.line_no").alias("numbers"))
@@ -183,7 +186,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
         "doc_id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("line_no")
     )
-    lines = chosen.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(words(F.get("lines", "line_no"))).alias("words"))
+    lines = chosen.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(F.transform(words(F.get("lines", "line_no")), lambda w: F.xxhash64(w))).alias("words"))
     lines = stored(lines, "line_dedup")
     side = lambda name: lines.select(F.col("at").alias(name), F.col("words").alias(f"{name}_words"))
     both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
