@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,9 @@ from orderflow.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 WORD_END = "</w>"
 # Text encoded at once by a worker, in bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+# Words whose ids a worker remembers between slices.
+KNOWN_WORDS = 200_000
 
 
 def byte_of_char() -> dict[str, int]:
@@ -60,6 +63,8 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.known: dict[str, list[int]] = {}
         parsed = json.loads(model)
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
@@ -75,13 +80,32 @@ class FragmentEncoder:
 
     def _fragment_ids(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all fragments in a row, and where each one's begin."""
-        if not fragments:
-            return np.array([], np.int32), np.array([0])
-        encoded = self.tokenizer.encode(self.mark.join(fragments), add_special_tokens=False)
-        ids = np.array(encoded.ids, np.int32)
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-        ends -= np.arange(len(ends))
-        return ids[ids != self.mark_id], np.concatenate([[0], ends])
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        found: list[list[int]] = [[]] * len(fragments)
+        others = []
+        for i, fragment in enumerate(fragments):
+            if fragment.isascii() and fragment.isalpha():
+                # ASCII letters are one word of the model as they stand.
+                word = fragment.lower()
+                ids = self.known.get(word)
+                if ids is None:
+                    ids = self.known[word] = [token.id for token in self.model.tokenize(word)]
+                found[i] = ids
+            elif fragment:
+                others.append(i)
+        for lo in range(0, len(others), 10_000):
+            part = others[lo : lo + 10_000]
+            text = self.mark.join([fragments[i] for i in part])
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            start = 0
+            for i in part:
+                end = start
+                while end < len(ids) and ids[end] != self.mark_id:
+                    end += 1
+                found[i], start = ids[start:end], end + 1
+        begin = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)])
+        return np.fromiter(chain.from_iterable(found), np.int32, begin[-1]), begin
 
     def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts without special tokens, and where each text's begin."""
