@@ -21,14 +21,14 @@ def _col(c: Column | str) -> Column:
 def trim_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space, no-break spaces included."""
     return F.regexp_replace(
-        _col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""
+        _col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", ""
     )
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the value is null, empty or only white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(rf"^{WHITESPACE_CLASS}*$")
+    return c.isNull() | c.rlike(rf"^{WHITESPACE_CLASS}*\z")
 
 
 def seller_from_path(path: Column | str) -> Column:

@@ -28,24 +28,23 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     """Register (or re-point and refresh) an external table over ``path``.
 
     The database is created when absent. Registering an existing name again is
-    not an error: when the location changed the table is pointed at the new
-    one, and in every case its cached file listing and partitions are
-    refreshed.
+    not an error: when the location or the files' columns changed, the external
+    table is registered anew (its files stay), and in every case its cached
+    file listing and partitions are refreshed.
     """
     database, _ = _split(name)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    if spark.catalog.tableExists(name):
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()}
+        columns = lambda df: {(f.name, f.dataType.simpleString()) for f in df.schema}
+        moved = details.get("Location", "").rstrip("/") != _normalise(spark, path)
+        if moved or columns(spark.table(name)) != columns(spark.read.format(fmt).options(**options).load(path)):
+            if details.get("Type") != "EXTERNAL":
+                raise ValueError(f"{name} exists and keeps its own files")
+            spark.sql(f"DROP TABLE {_quoted(name)}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=fmt, **options)
-    else:
-        current = (
-            spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}")
-            .filter("col_name = 'Location'")
-            .select("data_type")
-            .first()
-        )
-        if current is None or current[0].rstrip("/") != _normalise(spark, path):
-            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{path}'")
     if spark.sql(f"SHOW CREATE TABLE {_quoted(name)}").first()[0].find("PARTITIONED BY") >= 0:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)

@@ -21,3 +21,13 @@ def test_register_repoints_and_sql_accepts_quoted_names(spark, scratch):
     assert [tuple(r) for r in rows] == [("b", 2), ("c", 3)]
     assert spark.conf.get("spark.sql.ansi.enabled") == "false"
     spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_registering_files_with_another_column_shows_it(spark, scratch):
+    first, second = os.path.join(scratch, "one"), os.path.join(scratch, "it's two")
+    spark.createDataFrame([("a", 1)], "k string, n int").write.parquet(first)
+    spark.createDataFrame([("b", 2, "x")], "k string, n int, extra string").write.parquet(second)
+    for path in (first, second):
+        register_table(spark, "catalog_check.changing", path)
+    assert [tuple(r) for r in spark.table("catalog_check.changing").collect()] == [("b", 2, "x")]
+    assert spark.read.parquet(first).count() == 1

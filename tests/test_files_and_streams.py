@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from orderflow.plans.consume import export_sample_csv
 from orderflow.sources.files import CSV_READ, restore_empty
 from orderflow.sources.upload import FEED_HEADERS, land, write_csv_files
+import pytest
+
 from orderflow.streaming import jobs
 
 # Made-up order lines with awkward text: commas, quotes, line breaks, tabs,
@@ -117,3 +119,20 @@ def test_dedup_stream_matches_brute_force(spark, scratch):
             expected.append(r)
             last[r[0]] = r[4]
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_dedup_stream_takes_late_and_swapped_deliveries(spark, scratch, monkeypatch, files_per_batch):
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", files_per_batch)
+    base = dt.datetime(2024, 3, 10)
+    src, out, ck = (os.path.join(scratch, x) for x in ("events", "out", "ck"))
+    # Made-up deliveries, one file each, by hours of receipt: "a" comes swapped
+    # over two runs, "late" three days behind everything else.
+    runs = [[("a", 12), ("b", 80)], [("a", 10), ("late", 8), ("b", 81)]]
+    for files in runs:
+        for event_id, hours in files:
+            row = (event_id, "k", "ObjectCreated:Put", base, base + dt.timedelta(hours=hours), 1, "01")
+            spark.createDataFrame([row], jobs.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = jobs.dedup_deliveries(spark, src, out, ck)
+    kept = {(r.event_id, (r.received_at - base).total_seconds() / 3600) for r in got.collect()}
+    assert kept == {("a", 10), ("b", 80), ("late", 8)}
