@@ -136,3 +136,24 @@ def test_dedup_stream_takes_late_and_swapped_deliveries(spark, scratch, monkeypa
         got = jobs.dedup_deliveries(spark, src, out, ck)
     kept = {(r.event_id, (r.received_at - base).total_seconds() / 3600) for r in got.collect()}
     assert kept == {("a", 10), ("b", 80), ("late", 8)}
+
+
+def test_arriving_files_are_read_by_their_own_headers(spark, scratch):
+    source, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(source)
+    # Made-up batches: swapped, missing, extra and misspelt columns, a byte-order mark.
+    files = {
+        "a.csv": "\ufeffOrder ID,Product ID,Customer ID,Order Date,Quantity,Note\nO1,P1,C1,2024-01-01,2,\"two\nlines\"\n",
+        "b.csv": "Coupon Code,order id ,Customer ID,Order Date\nX,O2,C2,2024-01-02\nX,O3,,\n",
+        "c.csv": "Order ID,Customer ID\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(source, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    for _ in range(2):  # a restart repeats nothing
+        got = jobs.ingest_lines(spark, source, source, jobs.ORDER_LINE_SCHEMA, out, ck)
+    assert sorted(map(tuple, got.collect())) == [
+        ("a.csv", "O1", "C1", "P1", "2024-01-01", "2", "two\nlines"),
+        ("b.csv", "O2", "C2", None, "2024-01-02", None, None),
+        ("b.csv", "O3", None, None, None, None, None),
+    ]
