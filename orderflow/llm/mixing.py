@@ -24,9 +24,9 @@ DIMENSIONS = ("source", "lang", "topic")
 
 # A topic is the first whose pattern the text contains.
 TOPICS = {
-    "legal": r"(?i)\b(licen[cs]e|copyright|warranty)",
-    "contact": r"[\w.+-]+@[\w-]+\.",
-    "figures": r"\d{3}",
+    "legal": "[Ll]icen[cs]e|[Cc]opyright|[Ww]arranty",
+    "contact": "[A-Za-z0-9]@[A-Za-z0-9]",
+    "figures": "[0-9]{3}",
 }
 OTHER_TOPIC = "general"
 
