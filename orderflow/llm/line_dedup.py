@@ -38,6 +38,13 @@ BLOCK_BITS = 15
 # Text scanned at once by a worker, in bytes.
 SLICE_BYTES = 1 << 20
 
+# Words that a worker holds before it hands on their counts.
+COUNTED_WORDS = 1 << 22
+
+# Lines of one word that are compared in one place. Lines of a more common word
+# are dealt into blocks, and every two blocks meet in a group of their own.
+BLOCK_LINES = 10_000
+
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # A random number for each byte value.
 _BYTE_UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -99,10 +106,19 @@ class ScannedWords:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        slots, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(counts, pa.int64())], ["slot", "n"])
+
+    held = []
     for batch in batches:
         for lo, hi in slices(batch.column(0), SLICE_BYTES):
-            slots, counts = np.unique(ScannedWords(batch.column(0).slice(lo, hi - lo)).slots, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(counts, pa.int64())], ["slot", "n"])
+            held.append(ScannedWords(batch.column(0).slice(lo, hi - lo)).slots.astype(np.int32))
+            if sum(map(len, held)) >= COUNTED_WORDS:
+                yield counted(held)
+                held = []
+    if held:
+        yield counted(held)
 
 
 def _pack_counts(rows):
@@ -124,19 +140,28 @@ def word_count_table(texts: DataFrame) -> np.ndarray:
     return table
 
 
-def _prefixes(table):
+def _prefixes(table, block_lines: int):
     """Postings: each word in a line's prefix that other lines may have too, with
-    the size and summary of the line's word set, and the line's digest."""
+    the size of the line's word set and two summaries of it.
 
-    def postings(texts: pa.Array) -> list:
+    Reads the id, the text and the numbers of lines to leave out.
+    """
+
+    def postings(texts: pa.Array, left_out: pa.Array) -> list:
         found = ScannedWords(texts)
-        if not len(found.at):
+        row = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(left_out), 0).to_numpy())
+        skipped = (row << 32) | left_out.flatten().to_numpy()
+        first = np.flatnonzero(np.diff(found.line, prepend=-1))
+        wanted = ~np.isin((found.doc[first] << 32) | found.line_no[first], skipped)
+        kept = np.flatnonzero(np.repeat(wanted, np.diff(first, append=len(found.line))))
+        if not len(kept):
             return []
         # Line, then rarity, then hash: one sort puts every line's words in order.
-        number = np.cumsum(np.diff(found.line, prepend=found.line[0]) != 0)
+        hashes, slots = found.hashes[kept], found.slots[kept]
+        number = np.cumsum(np.diff(found.line[kept], prepend=found.line[kept[0]]) != 0)
         line_bits = np.uint64(int(number[-1]).bit_length())
-        common = table.value[found.slots]
-        word = (common.astype(np.uint64) << np.uint64(56)) | (found.hashes >> np.uint64(8))
+        common = table.value[slots]
+        word = (common.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
         keys = word >> line_bits
         if line_bits:
             keys |= number.astype(np.uint64) << (np.uint64(64) - line_bits)
@@ -145,32 +170,95 @@ def _prefixes(table):
         line, word = number[order], word[order]
         heads = np.flatnonzero(np.diff(line, prepend=-1))
         size = np.diff(heads, append=len(line))
-        bits = np.bitwise_or.reduceat(np.uint64(1) << (found.hashes[order] & np.uint64(63)), heads)
-        digest = found.line_hashes(order[heads])
+        # Each word flips one of 128 bits, so sets differ in as many words at least as their bits.
+        flips = np.uint64(1) << (hashes[order] & np.uint64(63))
+        high = (hashes[order] >> np.uint64(6)) & np.uint64(1)
+        bits = [np.bitwise_xor.reduceat(flips * side, heads) for side in (high, np.uint64(1) - high)]
         place = np.arange(len(line)) - np.repeat(heads, size)
         prefix = size - np.ceil(size * SIMILARITY - 1e-9).astype(int) + 1
         sent = np.flatnonzero((place < np.repeat(prefix, size)) & (common[order] > 1))
+        # A very common word is sent once for every block that its line's block meets.
+        blocks = np.ceil(2 ** ((common[order[sent]] - 1.0) / 6) / block_lines).astype(int)
+        sent, blocks = np.repeat(sent, blocks), np.repeat(blocks, blocks)
         of = np.searchsorted(heads, sent, "right") - 1
-        values = (word[sent], digest[of], bits[of], size[of], place[sent], found.line_no[order[sent]])
-        return [found.doc[order[sent]], *(pa.array(x.astype(t)) for x, t in zip(values, ("i8", "i8", "i8", "i4", "i4", "i4")))]
+        word = word[sent]
+        if (split := np.flatnonzero(blocks > 1)).size:
+            other = (np.arange(len(blocks)) - np.searchsorted(sent, sent))[split]
+            own = (paired(bits[0], bits[1])[of[split]] % blocks[split].astype(np.uint64)).astype(int)
+            meeting = np.minimum(own, other) * blocks[split] + np.maximum(own, other)
+            word[split] = paired(word[split], meeting.astype(np.uint64))
+        source = kept[order[sent]]
+        values = (word, found.line_no[source], bits[0][of], bits[1][of], size[of], place[sent])
+        return [found.doc[source], *(pa.array(x.astype(t)) for x, t in zip(values, ("i8", "i4", "i8", "i8", "i4", "i4")))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in slices(batch.column(1), SLICE_BYTES):
-                found = postings(batch.column(1).slice(lo, hi - lo))
+                ids, texts, left_out = (c.slice(lo, hi - lo) for c in batch.columns)
+                found = postings(texts, left_out)
                 if found:
-                    ids = batch.column(0).slice(lo, hi - lo).take(pa.array(found[0]))
-                    yield pa.RecordBatch.from_arrays([ids, *found[1:]], ["doc_id", "word", "digest", "bits", "size", "place", "line_no"])
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[0])), *found[1:]], POSTING)
 
     return run
 
 
-def _may_match(a: str, b: str) -> Column:
-    """Length, position and summary limits for the postings ``a`` and ``b``."""
-    size_a, size_b, place_a, place_b = (F.col(f"{x}.{y}") for y in ("size", "place") for x in (a, b))
+POSTING = ["doc_id", "word", "line_no", "bits1", "bits2", "size", "place"]
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each posting, the nearest earlier one of its word that may match.
+
+    Takes postings in order of word, document and line. Only the lines of one
+    word are held at once, beside a batch.
+    """
+
+    def nearest(rows: pa.Table) -> pa.RecordBatch:
+        word, line_no, bits1, bits2, size, place = (rows[c].to_numpy() for c in POSTING[1:])
+        bits1, bits2 = bits1.view(np.uint64), bits2.view(np.uint64)
+        doc = rows["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        index = np.arange(len(word))
+        start = np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, index, 0))
+        later, earlier, back = [], [], 1
+        seeking = index[index > start]
+        while len(seeking):
+            a, b = seeking, seeking - back
+            size_a, size_b, place_a, place_b = size[a], size[b], place[a], place[b]
+            need = np.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
+            reach = np.minimum(place_a, place_b) + np.minimum(size_a - place_a, size_b - place_b)
+            differ = np.bitwise_count(bits1[a] ^ bits1[b]).astype(int) + np.bitwise_count(bits2[a] ^ bits2[b])
+            fits = (reach >= need) & (differ <= size_a + size_b - 2 * need) & ((doc[a] != doc[b]) | (line_no[a] != line_no[b]))
+            later.append(a[fits])
+            earlier.append(b[fits])
+            back += 1
+            seeking = a[~fits & (a - back >= start[a])]
+        later, earlier = (pa.array(np.concatenate([index[:0], *x])) for x in (later, earlier))
+        other = rows.select(["doc_id", "line_no"]).take(earlier).combine_chunks()
+        rows = rows.take(later).combine_chunks()
+        columns = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in (*rows.columns, *other.columns)]
+        return pa.RecordBatch.from_arrays(columns, [*POSTING, "other_id", "other_line"])
+
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        word = rows["word"].to_numpy()
+        cut = int(np.searchsorted(word, word[-1]))
+        if cut:
+            yield nearest(rows.slice(0, cut))
+        held = rows.slice(cut)
+    if held is not None:
+        yield nearest(held)
+
+
+def _may_match() -> Column:
+    """Length, position and summary limits for the postings ``x`` and ``y``."""
+    size_a, size_b, place_a, place_b = (F.col(f"{x}.{y}") for y in ("size", "place") for x in "xy")
     need = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
     reach = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    differ = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+    differ = sum(F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in ("bits1", "bits2"))
     return (reach >= need) & (differ <= size_a + size_b - 2 * need)
 
 
@@ -195,27 +283,28 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(both.where(shared >= SIMILARITY * union - 1e-9).select("later").distinct(), "line_dedup")
 
 
-def similar_lines(docs: DataFrame) -> DataFrame:
-    """Distinct lines that match an earlier line, by place of first occurrence.
+def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Lines that match an earlier line, as ``later``.
 
-    Each line is first compared with the earliest candidate of each shared word.
-    That settles groups of near copies; only lines left over are compared with
-    all other candidates.
+    Reads ``doc_id``, ``text`` and ``left_out``, the numbers of lines to ignore.
+    Each line is first compared with the nearest earlier candidate of each shared
+    word. That settles groups of near copies; only lines left over are compared
+    with all other candidates of the words that gave one.
     """
     table = docs.sparkSession.sparkContext.broadcast(word_count_table(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, word long, digest long, bits long, size int, place int, line_no int"
-    found = docs.select("doc_id", "text").mapInArrow(_prefixes(table), schema)
-    # The place of a line's first occurrence stands for all lines with its text.
-    firsts = found.groupBy("word", "digest", "bits", "size", "place").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    postings = stored(firsts.select("word", F.struct("at", "size", "bits", "place").alias("x")), "line_dedup")
-
-    pivots = stored(postings.groupBy("word").agg(F.min("x").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line_dedup")
-    later = stored(postings.join(pivots, "word").where(F.col("x.at") > F.col("first.at")), "line_dedup")
-    near = later.where(_may_match("x", "first"))
-    settled = _verified(near.select(F.col("x.at").alias("later"), F.col("first.at").alias("earlier")), docs)
-    left = later.join(settled, F.col("x.at") == F.col("later"), "left_anti").select("word", "x")
-    rest = left.join(later.select("word", F.col("x").alias("y")), "word").where((F.col("x.at") > F.col("y.at")) & _may_match("x", "y"))
+    schema = f"doc_id {id_type}, word long, line_no int, bits1 long, bits2 long, size int, place int"
+    postings = docs.select("doc_id", "text", "left_out").mapInArrow(_prefixes(table, block_lines), schema)
+    in_order = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line_no")
+    found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_line int"), "line_dedup")
+    at = F.struct("doc_id", "line_no")
+    settled = _verified(found.select(at.alias("later"), F.struct(F.col("other_id").alias("doc_id"), F.col("other_line").alias("line_no")).alias("earlier")), docs)
+
+    left = found.withColumn("at", at).join(settled, F.col("at") == F.col("later"), "left_anti").select("at", *POSTING[1:])
+    left = broadcast_if_small(stored(left, "line_dedup"), 100)
+    rest = left.alias("x").join(
+        postings.withColumn("at", at).alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.at") > F.col("y.at")) & _may_match()
+    )
     return settled.unionAll(_verified(rest.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier")), docs)).distinct()
 
 
@@ -239,8 +328,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
     light = stored(lines.select(F.struct("doc_id", "line_no").alias("at"), *name), "line_dedup")
     firsts = light.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = light.join(firsts, ["h1", "h2"]).where("at > first").select("at")
-    removed = copies.unionAll(similar_lines(texts).select(F.col("later").alias("at"))).distinct()
+    copies = stored(light.join(firsts, ["h1", "h2"]).where("at > first").select("at").distinct(), "line_dedup")
+    # Copies need no comparison, neither with earlier lines nor as earlier ones.
+    left_out = copies.groupBy(F.col("at.doc_id").alias("of")).agg(F.collect_list("at.line_no").alias("left_out"))
+    left_out = broadcast_if_small(stored(left_out, "line_dedup"), F.size("left_out") * 4 + 64)
+    unique = texts.join(left_out, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
+    removed = copies.unionAll(similar_lines(unique).select(F.col("later").alias("at"))).distinct()
     return removed.groupBy("at.doc_id").agg(F.array_sort(F.collect_list("at.line_no")).alias("removed"))
 
 
