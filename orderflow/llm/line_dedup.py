@@ -140,9 +140,14 @@ def word_count_table(texts: DataFrame) -> np.ndarray:
     return table
 
 
+# The summary of a word set: 64 bits in each of these columns.
+SUMMARY = ["bits1", "bits2", "bits3", "bits4"]
+POSTING = ["doc_id", "word", "line_no", "size", "place", *SUMMARY]
+
+
 def _prefixes(table, block_lines: int):
     """Postings: each word in a line's prefix that other lines may have too, with
-    the size of the line's word set and two summaries of it.
+    the size of the line's word set and a summary of it.
 
     Reads the id, the text and the numbers of lines to leave out.
     """
@@ -170,10 +175,10 @@ def _prefixes(table, block_lines: int):
         line, word = number[order], word[order]
         heads = np.flatnonzero(np.diff(line, prepend=-1))
         size = np.diff(heads, append=len(line))
-        # Each word flips one of 128 bits, so sets differ in as many words at least as their bits.
+        # Each word flips one bit, so sets differ in as many words at least as their summaries in bits.
         flips = np.uint64(1) << (hashes[order] & np.uint64(63))
-        high = (hashes[order] >> np.uint64(6)) & np.uint64(1)
-        bits = [np.bitwise_xor.reduceat(flips * side, heads) for side in (high, np.uint64(1) - high)]
+        part = (hashes[order] >> np.uint64(6)) % np.uint64(len(SUMMARY))
+        bits = [np.bitwise_xor.reduceat(np.where(part == i, flips, np.uint64(0)), heads) for i in range(len(SUMMARY))]
         place = np.arange(len(line)) - np.repeat(heads, size)
         prefix = size - np.ceil(size * SIMILARITY - 1e-9).astype(int) + 1
         sent = np.flatnonzero((place < np.repeat(prefix, size)) & (common[order] > 1))
@@ -188,8 +193,8 @@ def _prefixes(table, block_lines: int):
             meeting = np.minimum(own, other) * blocks[split] + np.maximum(own, other)
             word[split] = paired(word[split], meeting.astype(np.uint64))
         source = kept[order[sent]]
-        values = (word, found.line_no[source], bits[0][of], bits[1][of], size[of], place[sent])
-        return [found.doc[source], *(pa.array(x.astype(t)) for x, t in zip(values, ("i8", "i4", "i8", "i8", "i4", "i4")))]
+        values = [x.astype(np.int32) for x in (found.line_no[source], size[of], place[sent])] + [x[of].view(np.int64) for x in bits]
+        return [found.doc[source], pa.array(word.view(np.int64)), *map(pa.array, values)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,19 +207,16 @@ def _prefixes(table, block_lines: int):
     return run
 
 
-POSTING = ["doc_id", "word", "line_no", "bits1", "bits2", "size", "place"]
-
-
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each posting, the nearest earlier one of its word that may match.
 
-    Takes postings in order of word, document and line. Only the lines of one
-    word are held at once, beside a batch.
+    Takes postings in order of word, document and line, and applies the limits of
+    ``_may_match``. Only the lines of one word are held at once, beside a batch.
     """
 
     def nearest(rows: pa.Table) -> pa.RecordBatch:
-        word, line_no, bits1, bits2, size, place = (rows[c].to_numpy() for c in POSTING[1:])
-        bits1, bits2 = bits1.view(np.uint64), bits2.view(np.uint64)
+        word, line_no, size, place, *summary = (rows[c].to_numpy() for c in POSTING[1:])
+        summary = [bits.view(np.uint64) for bits in summary]
         doc = rows["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         index = np.arange(len(word))
         start = np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, index, 0))
@@ -222,10 +224,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeking = index[index > start]
         while len(seeking):
             a, b = seeking, seeking - back
-            size_a, size_b, place_a, place_b = size[a], size[b], place[a], place[b]
+            size_a, size_b = size[a], size[b]
             need = np.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
-            reach = np.minimum(place_a, place_b) + np.minimum(size_a - place_a, size_b - place_b)
-            differ = np.bitwise_count(bits1[a] ^ bits1[b]).astype(int) + np.bitwise_count(bits2[a] ^ bits2[b])
+            reach = np.minimum(size_a - place[a], size_b - place[b])
+            differ = sum(np.bitwise_count(bits[a] ^ bits[b]).astype(int) for bits in summary)
             fits = (reach >= need) & (differ <= size_a + size_b - 2 * need) & ((doc[a] != doc[b]) | (line_no[a] != line_no[b]))
             later.append(a[fits])
             earlier.append(b[fits])
@@ -254,11 +256,15 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _may_match() -> Column:
-    """Length, position and summary limits for the postings ``x`` and ``y``."""
+    """Length, position and summary limits for the postings ``x`` and ``y``.
+
+    As lines that match meet at the first word that they share, too, a word need
+    only count here if all that they share can stand from it on.
+    """
     size_a, size_b, place_a, place_b = (F.col(f"{x}.{y}") for y in ("size", "place") for x in "xy")
     need = F.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
-    reach = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    differ = sum(F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in ("bits1", "bits2"))
+    reach = F.least(size_a - place_a, size_b - place_b)
+    differ = sum(F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in SUMMARY)
     return (reach >= need) & (differ <= size_a + size_b - 2 * need)
 
 
@@ -293,7 +299,7 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """
     table = docs.sparkSession.sparkContext.broadcast(word_count_table(docs))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, word long, line_no int, bits1 long, bits2 long, size int, place int"
+    schema = f"doc_id {id_type}, word long, line_no int, size int, place int, {', '.join(f'{bits} long' for bits in SUMMARY)}"
     postings = docs.select("doc_id", "text", "left_out").mapInArrow(_prefixes(table, block_lines), schema)
     in_order = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line_no")
     found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_line int"), "line_dedup")

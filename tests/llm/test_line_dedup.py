@@ -3,7 +3,7 @@
 import random
 import re
 
-from orderflow.llm.line_dedup import documents_with_repeated_lines, remove_repeated_lines, repeated_lines
+from orderflow.llm.line_dedup import documents_with_repeated_lines, remove_repeated_lines, repeated_lines, similar_lines
 from orderflow.sources.tables import read_table
 
 
@@ -46,3 +46,10 @@ def test_near_copies_and_odd_rows(spark):
     expected = [(i, None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if k not in want.get(i, [])), "n") for i, t in texts]
     assert sorted(map(tuple, cut.collect()), key=str) == sorted(expected, key=str)
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_common_words_dealt_into_blocks(spark):
+    rng = random.Random(5)
+    texts = [(i, " ".join(f"w{k}" if rng.random() < 0.85 else f"r{rng.randrange(30)}" for k in range(10))) for i in range(150)]
+    docs = spark.createDataFrame([(i, t, []) for i, t in texts], "doc_id long, text string, left_out array<int>")
+    assert sorted(r.later.doc_id for r in similar_lines(docs, block_lines=20).collect()) == sorted(by_hand(texts))
