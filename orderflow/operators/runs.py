@@ -9,13 +9,15 @@ work that a bookmark should have skipped.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions import utc_date, utc_seconds_between
+from orderflow.functions import seller_from_path, utc_date, utc_seconds_between
 from orderflow.functions.text import trim_whitespace
 from orderflow.sources import tables
+from orderflow.sources.listing import FEEDS, batches
 
 FAILED_STATES = ("FAILED", "TIMEOUT")
 
@@ -105,6 +107,48 @@ def repeated_inputs(runs: DataFrame) -> DataFrame:
     )
 
 
+def feed_punctuality(listing: DataFrame, runs: DataFrame, session_time_zone: str, window_hours: float = 24) -> DataFrame:
+    """Per seller and feed, the run days on which a fresh batch had arrived.
+
+    A day's deadline is its first run; a batch counts if it landed within
+    ``window_hours`` before it. Each batch is joined only with the few days whose
+    deadline it can meet.
+    """
+    days = runs.groupBy("seller_id", utc_date("started_at", session_time_zone).alias("day")).agg(
+        F.min("started_at").alias("deadline")
+    )
+    landed = utc_date("modified", session_time_zone)
+    arrivals = batches(listing).select(
+        "seller_id", "feed", "modified", F.explode(F.sequence(landed, F.date_add(landed, ceil(window_hours / 24)))).alias("day")
+    )
+    lead = utc_seconds_between("deadline", "modified")
+    met = arrivals.join(days, ["seller_id", "day"]).where(lead.between(0, window_hours * 3600))
+    met = met.select("seller_id", "feed", "day").distinct().withColumn("met", F.lit(True))
+    both = F.explode(F.array(*map(F.lit, FEEDS))).alias("feed")
+    per_feed = (
+        days.select("seller_id", "day", both)
+        .join(met, ["seller_id", "feed", "day"], "left")
+        .groupBy("seller_id", "feed")
+        .agg(
+            F.count("*").alias("run_days"),
+            F.count("met").alias("met_days"),
+            F.max(F.when(F.col("met").isNull(), F.col("day"))).alias("last_missed"),
+        )
+    )
+    sellers = listing.select(seller_from_path("path").alias("seller_id")).unionAll(runs.select("seller_id"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return (
+        sellers.where("seller_id IS NOT NULL")
+        .distinct()
+        .select("seller_id", both)
+        .join(per_feed, ["seller_id", "feed"], "left")
+        .select(
+            "seller_id", "feed", count("run_days"), count("met_days"),
+            (F.col("met_days") / F.col("run_days")).alias("met_share"), "last_missed",
+        )
+    )
+
+
 # Jobs over a tables directory ------------------------------------------------
 
 
@@ -142,3 +186,11 @@ def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rerun_same_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs that re-read exactly the inputs of an earlier successful run."""
     return repeated_inputs(tables.job_runs(spark, tables_dir))
+
+
+def seller_feed_sla(spark: SparkSession, tables_dir: str, window_hours: float = 24) -> DataFrame:
+    """Share of run days on which each feed had arrived within the agreed window."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return feed_punctuality(
+        tables.feed_files(spark, tables_dir), tables.job_runs(spark, tables_dir), zone, window_hours
+    )

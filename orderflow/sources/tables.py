@@ -18,6 +18,7 @@ RETURN_ROWS = "return_rows"
 FEED_FILES = "feed_files"
 STORAGE_EVENTS = "storage_events"
 JOB_RUNS = "job_runs"
+PRODUCT_CATALOGUE = "product_catalogue"
 
 ORDER_COLUMNS = (
     "file_path",
@@ -77,3 +78,9 @@ def job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "returns_path",
         "error_message",
     )
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PRODUCT_CATALOGUE).select(
+        "listing_id", "seller_id", "product_id", "title", "category", "price", "listed_at"
+    )
