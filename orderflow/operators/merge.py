@@ -18,10 +18,13 @@ does not concentrate work, because the key includes the order id.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from orderflow.plans.catalog import register_table
+from orderflow.plans.catalog import register_table, table_location
 from orderflow.sources import tables
 from orderflow.sources.listing import batch_lines, batches
 from orderflow.sources.state import work_dir, write_snapshot
@@ -118,6 +121,8 @@ def merge_current_orders(state: DataFrame | None, lines: DataFrame) -> DataFrame
 # Distinct returns ---------------------------------------------------------------
 
 RETURN_KEY = ("seller_id", "order_id", *RETURN_VALUES)
+# Folder of merged batches inside the table's own; readers skip such names.
+BOOKMARK = "_merged_batches"
 
 
 def distinct_returns(lines: DataFrame) -> DataFrame:
@@ -178,16 +183,22 @@ def merge_distinct_returns(
 # Per-batch lines of each order ---------------------------------------------------
 
 
-def batch_order_lines(lines: DataFrame) -> DataFrame:
-    """Each batch's line for each key: the greatest line within that batch."""
-    return (
-        lines.filter(F.col("order_id").isNotNull())
-        .groupBy(*ORDER_KEY, "file_path")
-        .agg(
-            F.max("batch_modified").alias("batch_modified"),
-            F.max(_line(*ORDER_VALUES)).alias("line"),
-        )
+def _lines_in_order(lines: DataFrame, *more: str) -> tuple[DataFrame, WindowSpec]:
+    """Each batch's line for each key, the greatest one, and the window over them.
+
+    The window puts a key's lines in order of batch time, path, then line
+    descending, so a batch's line is the first row of its file. ``more`` names
+    further columns to keep.
+    """
+    spec = Window.partitionBy(*ORDER_KEY).orderBy(
+        "batch_modified", "file_path", *[F.col(f"line.{c}").desc_nulls_last() for c in ORDER_VALUES]
+    )
+    rows = lines.filter(F.col("order_id").isNotNull()).select(
+        *ORDER_KEY, "file_path", "batch_modified", *more, _line(*ORDER_VALUES).alias("line")
     )
+    previous_file = F.lag("file_path").over(spec)
+    first = previous_file.isNull() | (previous_file != F.col("file_path"))
+    return rows.withColumn("__head", first).filter("__head").drop("__head"), spec
 
 
 def _same_line(a: str, b: str) -> Column:
@@ -205,21 +216,9 @@ def order_versions(lines: DataFrame) -> DataFrame:
     equal) from the previous batch's line. Valid intervals run from a
     version's first batch to the next version's first.
 
-    Everything runs in one window specification: after a single shuffle by
-    key and one sort (time, path, then line descending), each batch's line
-    is the first row of its file, and the version boundaries and intervals
-    come from ``lag``/``lead`` over those rows, which keep the same order.
+    Everything runs in one window specification, after a single shuffle by key.
     """
-    spec = Window.partitionBy(*ORDER_KEY).orderBy(
-        "batch_modified", "file_path", *[F.col(f"line.{c}").desc_nulls_last() for c in ORDER_VALUES]
-    )
-    rows = lines.filter(F.col("order_id").isNotNull()).select(
-        *ORDER_KEY, "file_path", "batch_modified", _line(*ORDER_VALUES).alias("line")
-    )
-    previous_file = F.lag("file_path").over(spec)
-    heads = rows.withColumn("__head", previous_file.isNull() | (previous_file != F.col("file_path"))).filter(
-        F.col("__head")
-    )
+    heads, spec = _lines_in_order(lines)
     flagged = heads.withColumn("previous", F.lag("line").over(spec)).filter(
         F.col("previous").isNull() | ~_same_line("line", "previous")
     )
@@ -235,41 +234,39 @@ def order_versions(lines: DataFrame) -> DataFrame:
 def snapshot_diff(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Compare every orders batch with the seller's previous orders batch.
 
-    Each (key, batch) line is also shifted onto the seller's next batch; a
-    full outer join of the two on (seller, key, batch) then classifies every
-    key as added, carried (and possibly changed) or dropped in one pass.
+    A key is carried if the batch that had it last is the seller's previous one,
+    and dropped if the batch that has it next is not the seller's next one. Both
+    are seen from the key's lines in order of batch, in one scan and one shuffle.
     """
-    order_batches = batches(listing).filter(F.col("feed") == "orders")
     seq = Window.partitionBy("seller_id").orderBy("modified", "path")
-    chain = order_batches.select(
+    chain = batches(listing).filter("feed = 'orders'").select(
         "seller_id",
-        F.col("path").alias("file_path"),
+        "modified",
+        "path",
         F.lag("path").over(seq).alias("previous_path"),
         F.lead("path").over(seq).alias("next_path"),
     )
-    per_batch = batch_order_lines(lines).select(*ORDER_KEY, "file_path", "line")
-    current = per_batch.select(*ORDER_KEY, "file_path", F.col("line").alias("now"))
-    shifted = (
-        per_batch.join(chain.select("seller_id", "file_path", "next_path"), ["seller_id", "file_path"])
-        .filter(F.col("next_path").isNotNull())
-        .select(*ORDER_KEY, F.col("next_path").alias("file_path"), F.col("line").alias("before"))
+    neighbours = chain.select(F.col("path").alias("file_path"), "previous_path", "next_path")
+    heads, spec = _lines_in_order(lines.join(neighbours, "file_path"), "previous_path", "next_path")
+    seen = heads.select(
+        "*",
+        F.lag("line").over(spec).alias("before"),
+        F.lag("file_path").over(spec).eqNullSafe(F.col("previous_path")).alias("follows"),
+        F.lead("file_path").over(spec).eqNullSafe(F.col("next_path")).alias("goes_on"),
     )
-    paired = current.join(shifted, [*ORDER_KEY, "file_path"], "full_outer")
-    has_now = F.col("now").isNotNull()
-    has_before = F.col("before").isNotNull()
-    counts = paired.groupBy("file_path").agg(
-        F.sum(F.when(has_now & ~has_before, 1).otherwise(0)).alias("added"),
-        F.sum(F.when(has_now & has_before, 1).otherwise(0)).alias("carried"),
-        F.sum(
-            F.when(has_now & has_before & ~_same_line("now", "before"), 1).otherwise(0)
-        ).alias("changed"),
-        F.sum(F.when(~has_now & has_before, 1).otherwise(0)).alias("dropped"),
+    carried = F.col("follows") & F.col("before").isNotNull()
+    counts = seen.groupBy(F.col("file_path").alias("path")).agg(
+        F.count_if(~carried).alias("added"),
+        F.count_if(carried).alias("carried"),
+        F.count_if(carried & ~_same_line("line", "before")).alias("changed"),
+        F.count_if(~F.col("goes_on")).alias("lost"),
     )
-    return chain.join(counts, "file_path", "left").select(
+    joined = chain.join(counts, "path", "left").withColumn("dropped", F.lag("lost").over(seq))
+    return joined.select(
         "seller_id",
-        F.col("file_path").alias("path"),
+        "path",
         "previous_path",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("added", "carried", "changed", "dropped")],
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("added", "carried", "changed", "dropped")],
     )
 
 
@@ -306,18 +303,17 @@ def distinct_returns_job(
 ) -> DataFrame:
     """Fold every returns batch into a persistent distinct-returns table.
 
-    With ``table``, the stored table and its bookmark of merged batches
-    (``<table>_batches``) are the starting state, so a batch already merged is
-    skipped and replaying it changes nothing.
+    With ``table``, the stored table and its bookmark of merged batches are the
+    starting state, so a batch already merged is skipped and replaying it changes
+    nothing. The bookmark lies inside the table's folder: re-pointing the name
+    moves both at once, and a run that fails before that changes neither.
     """
-    root = work_dir(spark, "distinct_returns")
-    bookmark = f"{table}_batches" if table else None
-    state, merged = merge_distinct_returns(
-        _stored(spark, table), _stored(spark, bookmark), return_batch_lines(spark, tables_dir)
-    )
-    path = write_snapshot(state, root)
+    state = _stored(spark, table)
+    done = None if state is None else spark.read.parquet(os.path.join(table_location(spark, table), BOOKMARK))
+    merged, batches_merged = merge_distinct_returns(state, done, return_batch_lines(spark, tables_dir))
+    path = write_snapshot(merged, work_dir(spark, "distinct_returns"))
+    batches_merged.write.parquet(os.path.join(path, BOOKMARK))
     if table:
-        register_table(spark, bookmark, write_snapshot(merged, root))
         register_table(spark, table, path)
     return spark.read.parquet(path).select(*DISTINCT_RETURN_COLUMNS)
 

@@ -25,9 +25,9 @@ from orderflow.sources.state import work_dir, write_snapshot
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1/ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
-# Customers returning more distinct products than this are handled apart in
-# the pair report, so no single customer's product list is expanded to pairs.
-PAIR_DEGREE_LIMIT = 256
+# Parts into which a customer's products are dealt when they are paired, so that
+# the pairs of one busy customer are made by many tasks.
+PAIR_PARTS = 16
 
 
 def daily_distinct_customers(order_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -83,70 +83,29 @@ def returned_customer_products(reconciled: DataFrame) -> DataFrame:
     )
 
 
-def co_returned_pairs(reconciled: DataFrame, degree_limit: int = PAIR_DEGREE_LIMIT) -> DataFrame:
+def co_returned_pairs(reconciled: DataFrame) -> DataFrame:
     """Unordered product pairs returned by at least two distinct customers."""
-    return pairs_from_customer_products(returned_customer_products(reconciled), degree_limit)
+    return pairs_from_customer_products(returned_customer_products(reconciled))
 
 
-def pairs_from_customer_products(cp: DataFrame, degree_limit: int = PAIR_DEGREE_LIMIT) -> DataFrame:
+def pairs_from_customer_products(cp: DataFrame) -> DataFrame:
     """Unordered product pairs returned by at least two distinct customers.
 
-    The count for a pair is the number of customers whose returned products
-    include both. Customers are split by how many distinct products they
-    returned:
-
-    * *light* customers (at most ``degree_limit`` products) contribute their
-      pairs directly, at most ``degree_limit**2 / 2`` rows each;
-    * *heavy* customers are never expanded. Each product carries the sorted
-      array of heavy customers that returned it, and a pair's heavy count is
-      the size of the intersection of its two arrays.
-
-    A pair counted only by heavy customers needs two heavy customers sharing
-    both products, so those candidates come from pairs of heavy customers
-    joined on a shared product; every candidate found that way is a result
-    row. Heavy customers number at most (returned customer-products) /
-    ``degree_limit``.
+    Each product of a customer is joined with all of that customer's products.
+    One side is dealt into parts by product and the other is repeated for each
+    part. Pairs are counted before they are shuffled.
     """
-    degree = cp.groupBy("customer_id").agg(F.count(F.lit(1)).alias("degree"))
-    tagged = cp.join(degree, "customer_id")
-    light = tagged.filter(F.col("degree") <= degree_limit).select("customer_id", "product_id")
-    heavy = tagged.filter(F.col("degree") > degree_limit).select("customer_id", "product_id")
-
-    a = light.select("customer_id", F.col("product_id").alias("product_a"))
-    b = light.select("customer_id", F.col("product_id").alias("product_b"))
-    light_pairs = (
-        a.join(b, "customer_id")
-        .filter(F.col("product_a") < F.col("product_b"))
+    part = F.pmod(F.xxhash64("product_id"), F.lit(PAIR_PARTS)).cast("int").alias("part")
+    every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part")
+    a = cp.select("customer_id", part, F.col("product_id").alias("product_a"))
+    b = cp.select("customer_id", every, F.col("product_id").alias("product_b"))
+    return (
+        a.join(b, ["customer_id", "part"])
+        .where("product_a < product_b")
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("light_customers"))
-    )
-
-    heavy_by_product = heavy.groupBy("product_id").agg(
-        F.array_sort(F.collect_list("customer_id")).alias("heavy")
-    )
-    h1 = heavy.select(F.col("customer_id").alias("h1"), "product_id")
-    h2 = heavy.select(F.col("customer_id").alias("h2"), "product_id")
-    shared = h1.join(h2, "product_id").filter(F.col("h1") < F.col("h2"))
-    sa = shared.select("h1", "h2", F.col("product_id").alias("product_a"))
-    sb = shared.select("h1", "h2", F.col("product_id").alias("product_b"))
-    heavy_pairs = (
-        sa.join(sb, ["h1", "h2"])
-        .filter(F.col("product_a") < F.col("product_b"))
-        .select("product_a", "product_b")
-        .distinct()
-    )
-
-    candidates = light_pairs.join(heavy_pairs, ["product_a", "product_b"], "full_outer")
-    ha = heavy_by_product.select(F.col("product_id").alias("product_a"), F.col("heavy").alias("heavy_a"))
-    hb = heavy_by_product.select(F.col("product_id").alias("product_b"), F.col("heavy").alias("heavy_b"))
-    counted = candidates.join(ha, "product_a", "left").join(hb, "product_b", "left")
-    heavy_both = F.coalesce(
-        F.size(F.array_intersect(F.col("heavy_a"), F.col("heavy_b"))), F.lit(0)
+        .agg(F.count("*").alias("customers"))
+        .where("customers >= 2")
     )
-    total = F.coalesce(F.col("light_customers"), F.lit(0)) + heavy_both
-    return counted.select(
-        "product_a", "product_b", total.cast("bigint").alias("customers")
-    ).filter(F.col("customers") >= 2)
 
 
 # Jobs over a tables directory ------------------------------------------------

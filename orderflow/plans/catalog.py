@@ -24,6 +24,16 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that a registered table reads."""
+    return _details(spark, name)["Location"].rstrip("/")
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", **options: str) -> str:
     """Register (or re-point and refresh) an external table over ``path``.
 
@@ -36,7 +46,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     if spark.catalog.tableExists(name):
-        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()}
+        details = _details(spark, name)
         columns = lambda df: {(f.name, f.dataType.simpleString()) for f in df.schema}
         moved = details.get("Location", "").rstrip("/") != _normalise(spark, path)
         if moved or columns(spark.table(name)) != columns(spark.read.format(fmt).options(**options).load(path)):

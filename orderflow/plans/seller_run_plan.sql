@@ -11,7 +11,7 @@ newest AS (
 ),
 per_seller AS (
   SELECT s.seller_id, o.path AS orders_path, o.header AS oh, r.path AS returns_path, r.header AS rh
-  FROM (SELECT DISTINCT seller_id FROM newest) s
+  FROM (SELECT seller_id FROM newest UNION SELECT regexp_extract(path, 'seller=([^/]*)', 1) FROM feed_files WHERE contains(path, 'seller=')) s
   LEFT JOIN newest o ON o.seller_id IS NOT DISTINCT FROM s.seller_id AND o.feed = 'orders'
   LEFT JOIN newest r ON r.seller_id IS NOT DISTINCT FROM s.seller_id AND r.feed = 'returns'
 ),

@@ -106,3 +106,23 @@ def test_upsert_jobs_into_named_tables_are_replay_safe(spark, tables_dir):
     r1 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
     r2 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
     assert r1 == r2
+
+
+def test_diff_counts_keys_against_the_previous_batch(spark):
+    from orderflow.operators.merge import snapshot_diff
+
+    days = [T0 + dt.timedelta(days=i) for i in range(3)]
+    paths = [f"landing/orders/seller=S1/b{i}.csv" for i in range(3)]
+    listing = spark.createDataFrame(
+        [(p, "orders", d, 9, ["Order ID"]) for p, d in zip(paths, days)],
+        "path string, feed string, modified timestamp, size_bytes bigint, header array<string>",
+    )
+    held = [(0, "O1", "1"), (0, "O2", "1"), (0, "O2", "1"), (1, "O1", "2"), (1, "O3", "1"), (2, "O2", "1"), (2, "O3", "1")]
+    lines = order_lines(spark, [(paths[i], days[i], "S1", o, "C1", "P1", "2024-01-01", q, None) for i, o, q in held])
+    rows = {r.path: (r.previous_path, r.added, r.carried, r.changed, r.dropped) for r in snapshot_diff(lines, listing).collect()}
+    # O2 is missing from the second batch, so it is new again in the third.
+    assert rows == {
+        paths[0]: (None, 2, 0, 0, 0),
+        paths[1]: (paths[0], 1, 1, 1, 1),
+        paths[2]: (paths[1], 1, 1, 0, 1),
+    }

@@ -11,17 +11,17 @@ from orderflow.operators.landing import as_of_pairs
 from orderflow.operators.sketches import co_returned_pairs, delay_quantiles, heavy_hitters
 
 
-def test_co_returned_pairs_match_brute_force_with_heavy_customers(spark):
+def test_co_returned_pairs_match_brute_force(spark):
     rng = random.Random(3)
     rows = []
     for c in range(40):
-        # a few customers return many products, so they take the heavy path
+        # a few customers return many products, so they share many pairs
         k = 12 if c < 3 else rng.randint(0, 4)
         for p in rng.sample(range(15), k):
             rows.append((f"C{c}", f"P{p:02d}", True))
     rows += [("C1", None, True), (None, "P01", True), ("C5", "P03", False)]
     df = spark.createDataFrame(rows, "customer_id string, product_id string, returned boolean")
-    got = {(r.product_a, r.product_b): r.customers for r in co_returned_pairs(df, degree_limit=5).collect()}
+    got = {(r.product_a, r.product_b): r.customers for r in co_returned_pairs(df).collect()}
 
     sets = {}
     for c, p, ret in rows:
