@@ -12,6 +12,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.sources.files import csv_scan
+from orderflow.sources.state import work_dir, write_snapshot
+
 
 def _split(name: str) -> tuple[str | None, str]:
     parts = name.split(".")
@@ -61,6 +64,16 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return name
 
 
+def load_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load all CSV files below ``folder`` into the named table, with detected types.
+
+    The rows replace those of an earlier load.
+    """
+    rows = csv_scan(spark, folder, recursiveFileLookup="true", pathGlobFilter="*.csv")
+    register_table(spark, name, write_snapshot(rows, work_dir(spark, "loaded_tables")))
+    return spark.table(name)
+
+
 def _normalise(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -57,6 +57,27 @@ def restore_empty(df: DataFrame) -> DataFrame:
     )
 
 
+# How values of each detected type are written, the narrowest type first. Numbers
+# with leading zeros are codes, so they stay text.
+WRITTEN_AS = {
+    "bigint": r"^-?(0|[1-9][0-9]*)\z",
+    "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?(E-?[0-9]+)?\z",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z",
+}
+
+
+def detect_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest type that all values of each text column can take.
+
+    Nulls fit any type; a column with nothing else stays text. Reads all rows once.
+    """
+    fits = lambda c, kind: F.bool_and(
+        F.when(F.col(c).isNotNull(), F.col(c).rlike(WRITTEN_AS[kind]) & F.col(c).try_cast(kind).isNotNull())
+    )
+    found = df.agg(*[F.struct(*[fits(c, kind).alias(kind) for kind in WRITTEN_AS]).alias(c) for c in df.columns]).first()
+    return {c: next((kind for kind in WRITTEN_AS if found[c][kind]), "string") for c in df.columns}
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
@@ -64,14 +85,14 @@ def csv_scan(
 
     With a schema, columns are taken by name check (``enforceSchema`` off, so
     a file whose header disagrees fails instead of shifting columns); without
-    one, types are inferred, which costs an extra pass over the data.
+    one, types are detected over all files, which costs an extra pass over the
+    data. Text stays exact, and null and empty text stay apart.
     """
     reader = spark.read.options(**{**CSV_READ, **options})
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return restore_empty(reader.csv(path))
+        return restore_empty(reader.schema(schema).option("enforceSchema", "false").csv(path))
+    text = restore_empty(reader.csv(path))
+    return text.select(*[F.col(c).cast(kind).alias(c) for c, kind in detect_types(text).items()])
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

@@ -31,3 +31,22 @@ def test_registering_files_with_another_column_shows_it(spark, scratch):
         register_table(spark, "catalog_check.changing", path)
     assert [tuple(r) for r in spark.table("catalog_check.changing").collect()] == [("b", 2, "x")]
     assert spark.read.parquet(first).count() == 1
+
+
+def test_csv_load_detects_types_over_all_files_and_keeps_text(spark, scratch):
+    from orderflow.plans.catalog import load_csv_table
+
+    # Made-up listings: codes with zeros, a line break, quotes, null and empty text.
+    files = {
+        "a.csv": 'id,code,price,seen,title\n1,007,2,2024-01-01T00:00:00.000001Z,"x, ""y""\n z "\n2,12,,,\n',
+        "b.csv": 'id,code,price,seen,title\n3,1,0.5,2024-01-01T00:00:00Z,""\n',
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    for _ in range(2):
+        loaded = load_csv_table(spark, scratch, "loads.listings")
+    assert dict(loaded.dtypes) == {"id": "bigint", "code": "string", "price": "double", "seen": "timestamp", "title": "string"}
+    rows = {r.id: (r.code, r.price, r.title) for r in loaded.collect()}
+    assert loaded.count() == 3
+    assert rows == {1: ("007", 2.0, 'x, "y"\n z '), 2: ("12", None, None), 3: ("1", 0.5, "")}
