@@ -2,7 +2,8 @@
 
 A corpus is counted once into cells, one per combination of source, language
 and topic. Raking scales the cells' token weights until the weighted tokens
-meet the target share of every source, every language and every topic. Each
+meet the target share of every source, every language and every topic. The mix
+has a size in tokens; cells too small for their part of it are kept whole. Each
 document is then drawn with its cell's probability.
 
 Only the cells are raked, so the work after the first pass depends on the
@@ -34,6 +35,10 @@ OTHER_TOPIC = "general"
 # one: below 1, large sources, languages and topics give way to small ones.
 TEMPERATURE = 0.9
 
+# Share of the corpus's tokens that a mix gets at least, however rare some
+# sources, languages or topics are.
+MIX_SHARE = 0.6
+
 TOLERANCE = 1e-3
 SWEEPS_PER_JOB = 4
 MAX_SWEEPS = 40
@@ -94,17 +99,62 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return fitted.select(*dims, "tokens", (F.col("mass") / F.col("tokens")).alias("weight"))
 
 
-def sampling_plan(docs: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+def _scaled(cells: DataFrame, goal: Column, by: Sequence[str]) -> DataFrame:
+    """Scale ``mass`` in each group so that it sums to ``goal`` with no row above its ``tokens``.
+
+    If the rows up to one, in order of mass per token, are scaled and all others
+    are whole, the factor follows from their sums. The largest such factor is
+    the one that meets the goal.
+    """
+    group = Window.partitionBy(*by)
+    upto = group.orderBy(F.col("mass") / F.col("tokens")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = F.sum("tokens").over(group) - F.sum("tokens").over(upto)
+    scaled = F.sum("mass").over(upto)
+    factors = cells.withColumn("factor", F.when(scaled > 0, (goal - whole) / scaled))
+    return factors.withColumn("mass", F.coalesce(F.col("mass") * F.max("factor").over(group), F.lit(0.0))).drop("factor")
+
+
+def fill(raked: DataFrame, size: float) -> DataFrame:
+    """Add the ``probability`` at which raked cells give a mix of ``size`` tokens.
+
+    Cells that would need more tokens than they have are kept whole, and the
+    others are raked around them. So are sources, languages and topics as a
+    whole: what one lacks is shared among the others by their weights.
+    """
+    fitted = raked.withColumn("mass", F.col("tokens") * F.col("weight") * size)
+    held = F.least("mass", "tokens")
+    for dim in DIMENSIONS:
+        values = fitted.groupBy(dim).agg(F.sum("tokens").alias("tokens"), F.sum(F.col("tokens") * F.col("weight") * size).alias("mass"))
+        goals = _scaled(values, F.lit(size), []).select(F.col(dim).alias("value"), held.alias(f"{dim}_goal"))
+        fitted = fitted.join(goals, F.col(dim).eqNullSafe(F.col("value"))).drop("value")
+    fitted = stored(fitted, "mixing")
+    for _ in range(MAX_SWEEPS // SWEEPS_PER_JOB):
+        for _ in range(SWEEPS_PER_JOB):
+            for dim in DIMENSIONS:
+                fitted = _scaled(fitted, F.col(f"{dim}_goal"), [dim])
+        fitted = stored(fitted, "mixing")
+        gaps = [fitted.groupBy(dim).agg(F.abs(F.sum(held) - F.first(f"{dim}_goal")).alias("gap")).select("gap") for dim in DIMENSIONS]
+        if reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0] <= TOLERANCE * size:
+            break
+    return fitted.select(*raked.columns, (held / F.col("tokens")).alias("probability"))
+
+
+def sampling_plan(docs: DataFrame, temperature: float = TEMPERATURE, size: int | None = None) -> DataFrame:
     """Per cell: tokens, calibrated weight and the probability of a document.
 
-    ``docs`` must have the dimensions and ``tokens``. Probabilities are the
-    weights scaled so that the most wanted cell is kept whole: the largest
-    mix that repeats no document.
+    ``docs`` must have the dimensions and ``tokens``. The mix gets ``size``
+    tokens, or all there are. By default it gets ``MIX_SHARE`` of them, and more
+    if the weights can be met exactly by a larger mix that repeats no document.
     """
     cells = stored(docs.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    raked = rake(cells, {dim: tempered_targets(cells, dim, temperature) for dim in DIMENSIONS})
-    top = raked.agg(F.max("weight").alias("top_weight"))
-    return raked.join(F.broadcast(top)).withColumn("probability", F.col("weight") / F.col("top_weight")).drop("top_weight")
+    raked = stored(rake(cells, {dim: tempered_targets(cells, dim, temperature) for dim in DIMENSIONS}), "mixing")
+    tokens, top = raked.agg(F.sum("tokens"), F.max("weight")).first()
+    if not tokens:
+        return raked.withColumn("probability", F.lit(0.0))
+    size = float(max(MIX_SHARE * tokens, 1 / top) if size is None else min(size, tokens))
+    if size * top <= 1 + 1e-12:
+        return raked.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * size))
+    return fill(raked, size)
 
 
 def described(docs: DataFrame) -> DataFrame:
@@ -112,9 +162,11 @@ def described(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), token_count(F.col("text")).alias("tokens"))
 
 
-def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, size: int | None = None) -> DataFrame:
     """Draw documents so that the mix meets its target weights.
 
+    ``size`` is the mix's size in tokens; see ``sampling_plan`` for the default.
+
     Reads ``doc_id``, ``text``, ``source`` and ``lang``; returns the drawn rows
     with all their columns, and ``topic``, ``tokens`` and ``probability`` packed
     in the struct column ``mix`` (which replaces an input column of that name).
@@ -125,7 +177,7 @@ def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) ->
     text counts as one token; an empty table gives an empty mix.
     """
     light = described(docs)
-    plan = sampling_plan(light, temperature).select(
+    plan = sampling_plan(light, temperature, size).select(
         *[F.col(d).alias(f"plan_{d}") for d in DIMENSIONS], "probability"
     )
     plan = broadcast_if_small(stored(plan, "mixing"), 256)

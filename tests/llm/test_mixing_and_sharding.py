@@ -38,6 +38,18 @@ def test_drawn_tokens_follow_probabilities(spark, data_root):
     assert abs(drawn / expected - 1) < 0.05
 
 
+def test_rare_cells_do_not_shrink_the_mix(spark):
+    cells = [(s, l, t, 100 * n * m * k) for s, n in (("a", 900), ("b", 300), ("c", 50)) for l, m in (("en", 50), ("de", 9)) for t, k in (("x", 7), ("y", 2))]
+    rows = [*cells, ("tiny", "en", "x", 20), ("other", None, "y", 20)]
+    docs = spark.createDataFrame(rows, "source string, lang string, topic string, tokens long")
+    total = sum(r[3] for r in rows)
+    plan = sampling_plan(docs).collect()
+    assert sum(r.tokens * r.probability for r in plan) / total > 0.599
+    assert len(plan) == len(rows) and all(r.probability > (0.999 if r.tokens == 20 else 0) for r in plan)
+    larger = sampling_plan(docs, size=total * 9 // 10).collect()
+    assert abs(sum(r.tokens * r.probability for r in larger) / total - 0.9) < 1e-3
+
+
 def check_shards(rows, texts, shards=16):
     slots, sizes = defaultdict(list), Counter()
     for r in rows:
