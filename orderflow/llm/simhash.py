@@ -155,15 +155,28 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept.
+    """``docs`` with one row of each near-duplicate group, all columns kept.
 
-    The one with the smallest ``doc_id`` stays. Rows that repeat its id are the
-    same document and stay too.
+    A document with the smallest ``doc_id`` stays; null ids come last. Rows are
+    told apart by id and text, so different texts may share an id or have none.
+    Of rows that repeat both, one stays.
     """
-    others = near_duplicates(docs, shingle, max_bits).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    others = stored(others.select(F.col("doc_id").alias("of")).distinct(), "simhash")
-    whole = docs.select(F.struct("*").alias("row"))
-    return whole.join(broadcast_if_small(others, 16), F.col("row.doc_id").eqNullSafe(F.col("of")), "left_anti").select("row.*")
+    key = lambda doc_id, text: F.xxhash64(doc_id, text_or_empty(F.col(text)))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key("doc_id", "text").alias("key"))
+    grouped = stored(near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle, max_bits), "simhash")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    names = [F.col("doc_id.doc_id").alias("of"), F.col("doc_id.key").alias("of_key")]
+    others = stored(grouped.where(~first).select(*names).distinct(), "simhash")
+    again = stored(grouped.where(first).groupBy(*names).count().where("count > 1").drop("count"), "simhash")
+
+    whole = docs.select(F.struct("*").alias("row")).withColumn("key", key("row.doc_id", "row.text"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key"))
+    kept = whole.join(broadcast_if_small(others, 24), same, "left_anti")
+    if not again.isEmpty():
+        again = broadcast_if_small(again, 24)
+        repeated = kept.join(again, same, "left_semi").withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "key"]).drop("id")
+        kept = kept.join(again, same, "left_anti").unionAll(repeated)
+    return kept.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

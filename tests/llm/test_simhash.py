@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from orderflow.llm.components import components
-from orderflow.llm.simhash import close_pairs, fingerprint, near_duplicate_documents, near_duplicates
+from orderflow.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_documents, near_duplicates
 from orderflow.sources.tables import read_table
 
 
@@ -50,6 +50,15 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    copied, twice = "one text that has a copy", "this one came twice"
+    texts = [(1, copied), (None, copied), (None, "alone without an id"), (None, twice), (None, twice), (2, copied), (2, "other words under that id"), (3, None)]
+    docs = spark.createDataFrame([(i, t, "n") for i, t in texts], "doc_id long, text string, key string")
+    want = [(1, copied, "n"), (None, texts[2][1], "n"), (None, twice, "n"), (2, texts[6][1], "n"), (3, None, "n")]
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_no_pair_within_three_bits_is_missed(spark):
     rng = np.random.default_rng(5)
     prints = {int(x) for x in rng.integers(-(1 << 63), (1 << 63) - 1, 60)}
