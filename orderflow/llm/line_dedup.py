@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from orderflow.llm.bpe import slices
 from orderflow.llm.grams import paired
+from orderflow.llm.repeats import keyed
 from orderflow.llm.storage import broadcast_if_small, stored
 from orderflow.llm.words import SPACE_CLASS, text_or_empty, words
 from orderflow.sources.tables import read_table
@@ -50,6 +51,15 @@ _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE_UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
+def _key(row: str = "") -> Column:
+    """The key that ``keyed`` gives a document."""
+    return F.xxhash64(f"{row}doc_id", text_or_empty(F.col(f"{row}text")))
+
+
+def _same_document(row: str = "") -> Column:
+    return F.col(f"{row}doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key"))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in a row, and each text's start."""
     split = pc.ascii_split_whitespace(texts)
@@ -140,16 +150,20 @@ def word_count_table(texts: DataFrame) -> np.ndarray:
     return table
 
 
+# What names a line: its document's id and key, and its number.
+AT = ["doc_id", "key", "line_no"]
+_GONE = {"doc_id": "of", "key": "of_key", "removed": "gone"}
+
 # The summary of a word set: 64 bits in each of these columns.
 SUMMARY = ["bits1", "bits2", "bits3", "bits4"]
-POSTING = ["doc_id", "word", "line_no", "size", "place", *SUMMARY]
+POSTING = ["doc_id", "key", "word", "line_no", "size", "place", *SUMMARY]
 
 
 def _prefixes(table, block_lines: int):
     """Postings: each word in a line's prefix that other lines may have too, with
     the size of the line's word set and a summary of it.
 
-    Reads the id, the text and the numbers of lines to leave out.
+    Reads the id, the key, the text and the numbers of lines to leave out.
     """
 
     def postings(texts: pa.Array, left_out: pa.Array) -> list:
@@ -198,11 +212,11 @@ def _prefixes(table, block_lines: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in slices(batch.column(1), SLICE_BYTES):
-                ids, texts, left_out = (c.slice(lo, hi - lo) for c in batch.columns)
+            for lo, hi in slices(batch.column(2), SLICE_BYTES):
+                ids, keys, texts, left_out = (c.slice(lo, hi - lo) for c in batch.columns)
                 found = postings(texts, left_out)
                 if found:
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(found[0])), *found[1:]], POSTING)
+                    yield pa.RecordBatch.from_arrays([*(c.take(pa.array(found[0])) for c in (ids, keys)), *found[1:]], POSTING)
 
     return run
 
@@ -215,7 +229,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def nearest(rows: pa.Table) -> pa.RecordBatch:
-        word, line_no, size, place, *summary = (rows[c].to_numpy() for c in POSTING[1:])
+        key, word, line_no, size, place, *summary = (rows[c].to_numpy() for c in POSTING[1:])
         summary = [bits.view(np.uint64) for bits in summary]
         doc = rows["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         index = np.arange(len(word))
@@ -228,16 +242,16 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             need = np.ceil((size_a + size_b) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6)
             reach = np.minimum(size_a - place[a], size_b - place[b])
             differ = sum(np.bitwise_count(bits[a] ^ bits[b]).astype(int) for bits in summary)
-            fits = (reach >= need) & (differ <= size_a + size_b - 2 * need) & ((doc[a] != doc[b]) | (line_no[a] != line_no[b]))
+            fits = (reach >= need) & (differ <= size_a + size_b - 2 * need) & ((doc[a] != doc[b]) | (key[a] != key[b]) | (line_no[a] != line_no[b]))
             later.append(a[fits])
             earlier.append(b[fits])
             back += 1
             seeking = a[~fits & (a - back >= start[a])]
         later, earlier = (pa.array(np.concatenate([index[:0], *x])) for x in (later, earlier))
-        other = rows.select(["doc_id", "line_no"]).take(earlier).combine_chunks()
+        other = rows.select(["doc_id", "key", "line_no"]).take(earlier).combine_chunks()
         rows = rows.take(later).combine_chunks()
         columns = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in (*rows.columns, *other.columns)]
-        return pa.RecordBatch.from_arrays(columns, [*POSTING, "other_id", "other_line"])
+        return pa.RecordBatch.from_arrays(columns, [*POSTING, "other_id", "other_key", "other_line"])
 
     held = None
     for batch in batches:
@@ -275,12 +289,12 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """
     pairs = stored(pairs.distinct(), "line_dedup")
     ends = pairs.select(F.col("later").alias("at")).unionAll(pairs.select("earlier")).distinct()
-    wanted = ends.groupBy(F.col("at.doc_id").alias("of")).agg(F.collect_list("at.line_no").alias("numbers"))
-    wanted = broadcast_if_small(stored(wanted, "line_dedup"), F.size("numbers") * 4 + 64)
-    chosen = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
-        "doc_id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("line_no")
+    wanted = ends.groupBy(F.col("at.doc_id").alias("of"), F.col("at.key").alias("of_key")).agg(F.collect_list("at.line_no").alias("numbers"))
+    wanted = broadcast_if_small(stored(wanted, "line_dedup"), F.size("numbers") * 4 + 72)
+    chosen = docs.join(wanted, _same_document()).select(
+        "doc_id", "key", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("line_no")
     )
-    lines = chosen.select(F.struct("doc_id", "line_no").alias("at"), F.array_distinct(F.transform(words(F.get("lines", "line_no")), lambda w: F.xxhash64(w))).alias("words"))
+    lines = chosen.select(F.struct(*AT).alias("at"), F.array_distinct(F.transform(words(F.get("lines", "line_no")), lambda w: F.xxhash64(w))).alias("words"))
     lines = stored(lines, "line_dedup")
     side = lambda name: lines.select(F.col("at").alias(name), F.col("words").alias(f"{name}_words"))
     both = pairs.join(side("later"), "later").join(side("earlier"), "earlier")
@@ -298,15 +312,17 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     with all other candidates of the words that gave one.
     """
     table = docs.sparkSession.sparkContext.broadcast(word_count_table(docs))
+    docs = docs.withColumn("key", _key())
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, word long, line_no int, size int, place int, {', '.join(f'{bits} long' for bits in SUMMARY)}"
-    postings = docs.select("doc_id", "text", "left_out").mapInArrow(_prefixes(table, block_lines), schema)
-    in_order = postings.repartition("word").sortWithinPartitions("word", "doc_id", "line_no")
-    found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_line int"), "line_dedup")
-    at = F.struct("doc_id", "line_no")
-    settled = _verified(found.select(at.alias("later"), F.struct(F.col("other_id").alias("doc_id"), F.col("other_line").alias("line_no")).alias("earlier")), docs)
-
-    left = found.withColumn("at", at).join(settled, F.col("at") == F.col("later"), "left_anti").select("at", *POSTING[1:])
+    schema = f"doc_id {id_type}, key long, word long, line_no int, size int, place int, {', '.join(f'{bits} long' for bits in SUMMARY)}"
+    postings = docs.select("doc_id", "key", "text", "left_out").mapInArrow(_prefixes(table, block_lines), schema)
+    in_order = postings.repartition("word").sortWithinPartitions("word", *AT)
+    found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_key long, other_line int"), "line_dedup")
+    at = F.struct(*AT)
+    other = F.struct(*[F.col(o).alias(c) for o, c in zip(("other_id", "other_key", "other_line"), AT)])
+    settled = _verified(found.select(at.alias("later"), other.alias("earlier")), docs)
+
+    left = found.withColumn("at", at).join(settled, F.col("at") == F.col("later"), "left_anti").select("at", *POSTING[2:])
     left = broadcast_if_small(stored(left, "line_dedup"), 100)
     rest = left.alias("x").join(
         postings.withColumn("at", at).alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.at") > F.col("y.at")) & _may_match()
@@ -320,27 +336,29 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text``; other columns are ignored. Lines end at line
     feeds. A line is earlier if its document's id is smaller, or in the same
     document if it stands before; it counts whether or not it is removed itself.
-    Lines without words never match. One row per distinct ``doc_id`` that loses
-    lines, with their numbers (from 0) in ``removed``.
+    Lines without words never match. One row per document that loses lines, with
+    its ``doc_id``, its ``key`` and their numbers (from 0) in ``removed``.
 
-    Rows that repeat an id are one document delivered several times, and lines at
-    the same place in them are not earlier than one another. Null ids come first.
+    Rows that repeat an id and its text are one document delivered several times,
+    and lines at the same place in them are not earlier than one another. Different
+    texts with one id, or with none, are documents of their own, in the order of
+    their keys, which are hashes of id and text. Null ids come first.
     """
-    texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
+    texts = keyed(docs)
+    lines = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
         F.col("line").rlike("[^" + SPACE_CLASS[1:])
     )
     # Two hashes with different starts name a line's text.
     name = [F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")]
-    light = stored(lines.select(F.struct("doc_id", "line_no").alias("at"), *name), "line_dedup")
+    light = stored(lines.select(F.struct(*AT).alias("at"), *name), "line_dedup")
     firsts = light.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = stored(light.join(firsts, ["h1", "h2"]).where("at > first").select("at").distinct(), "line_dedup")
     # Copies need no comparison, neither with earlier lines nor as earlier ones.
-    left_out = copies.groupBy(F.col("at.doc_id").alias("of")).agg(F.collect_list("at.line_no").alias("left_out"))
-    left_out = broadcast_if_small(stored(left_out, "line_dedup"), F.size("left_out") * 4 + 64)
-    unique = texts.join(left_out, F.col("doc_id").eqNullSafe(F.col("of")), "left").drop("of")
+    left_out = copies.groupBy(F.col("at.doc_id").alias("of"), F.col("at.key").alias("of_key")).agg(F.collect_list("at.line_no").alias("left_out"))
+    left_out = broadcast_if_small(stored(left_out, "line_dedup"), F.size("left_out") * 4 + 72)
+    unique = texts.join(left_out, _same_document(), "left").drop("of", "of_key")
     removed = copies.unionAll(similar_lines(unique).select(F.col("later").alias("at"))).distinct()
-    return removed.groupBy("at.doc_id").agg(F.array_sort(F.collect_list("at.line_no")).alias("removed"))
+    return removed.groupBy("at.doc_id", "at.key").agg(F.array_sort(F.collect_list("at.line_no")).alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -349,10 +367,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A null text stays null; a document that loses all its lines keeps an empty
     text.
     """
-    removed = stored(repeated_lines(docs).select(F.col("doc_id").alias("of"), F.col("removed").alias("gone")), "line_dedup")
-    removed = broadcast_if_small(removed, F.size("gone") * 4 + 64)
-    whole = docs.select(F.struct("*").alias("row"))
-    joined = whole.join(removed, F.col("row.doc_id").eqNullSafe(F.col("of")), "left")
+    removed = stored(repeated_lines(docs).withColumnsRenamed(_GONE), "line_dedup")
+    removed = broadcast_if_small(removed, F.size("gone") * 4 + 72)
+    whole = docs.select(F.struct("*").alias("row")).withColumn("key", _key("row."))
+    joined = whole.join(removed, _same_document("row."), "left")
     numbered = F.transform(F.split("row.text", "\n"), lambda line, i: F.when(~F.array_contains("gone", i), line))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.array_compact(numbered), "\n"))
     return joined.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
@@ -361,9 +379,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 def documents_with_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of lines and those that repeat earlier ones."""
     docs = read_table(spark, tables_dir, "documents")
-    removed = repeated_lines(docs).select(F.col("doc_id").alias("of"), F.col("removed").alias("gone"))
-    sizes = docs.select("doc_id", F.size(F.split(text_or_empty(F.col("text")), "\n")).cast("long").alias("n_lines"))
+    removed = repeated_lines(docs).withColumnsRenamed(_GONE)
+    sizes = docs.select("doc_id", _key().alias("key"), F.size(F.split(text_or_empty(F.col("text")), "\n")).cast("long").alias("n_lines"))
     gone = F.coalesce("gone", F.array().cast("array<int>"))
-    return sizes.join(removed, F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    return sizes.join(removed, _same_document(), "left").select(
         "doc_id", "n_lines", F.size(gone).cast("long").alias("n_removed"), gone.alias("removed_lines")
     )

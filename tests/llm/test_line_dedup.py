@@ -48,6 +48,15 @@ def test_near_copies_and_odd_rows(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    long = "a1 a2 a3 a4 a5 a6 a7 a8 a9"
+    texts = [(None, f"one alone\nsame words here\n{long} x"), (None, f"two only\nsame words here\n{long} y"), (None, "three\nunlike all others\nthe last")]
+    texts += [(7, "four\nfound in both"), (7, "five\nfound in both"), (8, "six\nthree\nseven")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = [line.removesuffix(" x").removesuffix(" y") for r in remove_repeated_lines(docs).collect() for line in r.text.split("\n")]
+    assert sorted(left) == sorted({"one alone", "two only", "same words here", long, "three", "unlike all others", "the last", "four", "five", "found in both", "six", "seven"})
+
+
 def test_common_words_dealt_into_blocks(spark):
     rng = random.Random(5)
     texts = [(i, " ".join(f"w{k}" if rng.random() < 0.85 else f"r{rng.randrange(30)}" for k in range(10))) for i in range(150)]
