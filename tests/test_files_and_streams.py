@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -157,3 +158,19 @@ def test_arriving_files_are_read_by_their_own_headers(spark, scratch):
         ("b.csv", "O2", "C2", None, "2024-01-02", None, None),
         ("b.csv", "O3", None, None, None, None, None),
     ]
+
+
+def test_dedup_stream_takes_files_with_old_times(spark, scratch):
+    source, output, checkpoint = (os.path.join(scratch, x) for x in ("events", "out", "checkpoint"))
+    at = dt.datetime(2024, 1, 1)
+    for name, days_old in (("new", 0), ("old", 30)):
+        folder = os.path.join(scratch, name)
+        row = (name, "key", "ObjectCreated:Put", at, at, 1, "01")
+        spark.createDataFrame([row], jobs.EVENT_SCHEMA).coalesce(1).write.parquet(folder)
+        part = next(x for x in os.listdir(folder) if x.endswith(".parquet"))
+        os.makedirs(source, exist_ok=True)
+        copy = shutil.copy(os.path.join(folder, part), source)
+        written = os.path.getmtime(copy) - days_old * 86400
+        os.utime(copy, (written, written))
+        found = jobs.dedup_deliveries(spark, source, output, checkpoint)
+    assert sorted(r.event_id for r in found.collect()) == ["new", "old"]
