@@ -12,10 +12,12 @@ same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from orderflow.sources.state import work_dir, write_snapshot
+
 # Options shared by reading and writing batch CSV files.
 CSV_DIALECT = {
     "header": "true",
@@ -71,28 +73,84 @@ def detect_types(df: DataFrame) -> dict[str, str]:
 
     Nulls fit any type; a column with nothing else stays text. Reads all rows once.
     """
+    value = lambda c: F.col(f"`{c}`")
     fits = lambda c, kind: F.bool_and(
-        F.when(F.col(c).isNotNull(), F.col(c).rlike(WRITTEN_AS[kind]) & F.col(c).try_cast(kind).isNotNull())
+        F.when(value(c).isNotNull(), value(c).rlike(WRITTEN_AS[kind]) & value(c).try_cast(kind).isNotNull())
     )
     found = df.agg(*[F.struct(*[fits(c, kind).alias(kind) for kind in WRITTEN_AS]).alias(c) for c in df.columns]).first()
     return {c: next((kind for kind in WRITTEN_AS if found[c][kind]), "string") for c in df.columns}
 
 
+# Options that say which files to take, for any reader.
+FILE_CHOICE = ("recursiveFileLookup", "pathGlobFilter", "modifiedBefore", "modifiedAfter")
+
+
+def header_names(line: Column) -> Column:
+    """The names in a header row, without quotes and a byte-order mark; null if blank."""
+    line = F.regexp_replace(line, "^\ufeff", "")
+    # With a comma before each name, no name can be an empty match.
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    plain = lambda x: F.when(x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x)
+    return F.when(F.trim(line) != "", F.transform(written, plain))
+
+
+def file_headers(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
+    """``uri``, ``header`` and ``lines`` (those below the header) of CSV files.
+
+    Tasks read the files as plain text, and only the first line of each is kept.
+    Names can't hold line breaks. The result is stored.
+    """
+    chosen = {k: v for k, v in options.items() if k in FILE_CHOICE}
+    text = spark.read.options(**chosen).text(path)
+    rows = text.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("at"),
+        "value",
+    )
+    found = rows.groupBy("uri").agg(F.min_by("value", "at").alias("line"), F.count_if(F.col("value") != "").alias("filled"))
+    headers = found.select("uri", header_names(F.col("line")).alias("header"), F.greatest(F.col("filled") - 1, F.lit(0)).alias("lines"))
+    return spark.read.schema(headers.schema).parquet(write_snapshot(headers, work_dir(spark, "file_headers")))
+
+
+def csv_text(
+    spark: SparkSession, path: str | list[str], headers: DataFrame | None = None, names: list[str] | None = None, **options: str
+) -> DataFrame:
+    """CSV files as exact text, each value under the name that its own file gives it.
+
+    Files may order their columns differently; a column that a file lacks is null in
+    its rows. ``names`` chooses columns and their order, else all names of all files
+    are taken, by their first place in any. Of equal names in one file the first
+    counts. ``headers`` (see ``file_headers``) saves reading the headers here. The
+    file's address is at hand as ``_uri``.
+    """
+    if headers is None:
+        headers = file_headers(spark, path, **options)
+    placed = headers.select("uri", F.posexplode("header").alias("place", "name"))
+    if names is None:
+        names = [r.name for r in placed.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    cells = [f"c{i}" for i in range(width)]
+    reader = spark.read.options(**{**CSV_READ, "mode": "PERMISSIVE", **options})
+    rows = restore_empty(reader.schema(", ".join(f"{c} string" for c in cells)).csv(path).select(F.col("_metadata.file_path").alias("_uri"), *cells))
+    places = headers.select(F.col("uri").alias("_uri"), *[(F.array_position("header", F.lit(n)) - 1).cast("int").alias(f"p{i}") for i, n in enumerate(names)])
+    row = rows.select("_uri", F.array(*cells).alias("cells")).join(places, "_uri")
+    return row.select("_uri", *[F.get("cells", F.col(f"p{i}")).alias(n) for i, n in enumerate(names)])
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema: StructType | None = None, **options: str
 ) -> DataFrame:
-    """Read CSV with a header row.
+    """Read CSV with header rows, each value under the name its own file gives it.
 
-    With a schema, columns are taken by name check (``enforceSchema`` off, so
-    a file whose header disagrees fails instead of shifting columns); without
-    one, types are detected over all files, which costs an extra pass over the
-    data. Text stays exact, and null and empty text stay apart.
+    With a schema, its columns are taken and cast, and a value that doesn't fit
+    fails the read; without one, types are detected over all files, which costs an
+    extra pass over the data. Text stays exact, and null and empty text stay apart.
     """
-    reader = spark.read.options(**{**CSV_READ, **options})
     if schema is not None:
-        return restore_empty(reader.schema(schema).option("enforceSchema", "false").csv(path))
-    text = restore_empty(reader.csv(path))
-    return text.select(*[F.col(c).cast(kind).alias(c) for c, kind in detect_types(text).items()])
+        text = csv_text(spark, path, names=schema.fieldNames(), **options)
+        return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+    text = csv_text(spark, path, **options).drop("_uri")
+    return text.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in detect_types(text).items()])
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -116,6 +174,20 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the fully qualified URI Spark reports for files under it."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def file_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of all visible files below ``root`` that hold anything, as ``file``."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "file string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.substring("path", len(qualified(spark, root)) + 2, 1 << 20).alias("file"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))

@@ -6,26 +6,23 @@ one seller and feed fall in the same second, the earlier one lands and the
 other is refused, and a name that already exists on storage is never
 overwritten.
 
-All batches are written by one Spark job: lines are clustered by target file
-and written partitioned by it, so each target is produced by a single task as
-a single part file, inside a ``_staging`` folder that readers ignore. Each
-finished part is then renamed to its final name, so a batch becomes visible
-only once it is complete.
+All batches are written by one Spark job, each file by a single task under a
+hidden name. The task gives it its real name at the end, so a batch becomes
+visible only once it is complete, and the driver handles no file.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.sources import tables
-from orderflow.sources.files import CSV_WRITE, _fs, move_file, write_single_csv
+from orderflow.sources.files import file_names
+from orderflow.sources.line_files import write_line_files
 from orderflow.sources.listing import batches
-from orderflow.sources.state import work_dir
+from orderflow.sources.state import work_dir, write_snapshot
 
 # CSV header names of each feed, in file order, for the line columns.
 FEED_HEADERS = {
@@ -45,43 +42,36 @@ FEED_HEADERS = {
     },
 }
 
-_KEY = "__target"
 
+def csv_line(*values: Column) -> Column:
+    """One line of CSV: null is written as nothing, empty text as ``""``."""
+    quoted = lambda v: F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+    plain = r"^[^\s\",]+( [^\s\",]+)*$"
+    return F.concat_ws(",", *[F.coalesce(F.when(v.rlike(plain), v).otherwise(quoted(v)), F.lit("")) for v in values])
 
-def write_csv_files(df: DataFrame, key: str, root: str, headers: dict[str, str]) -> list[str]:
+
+def _file_lines(df: DataFrame, key: str, headers: dict[str, str]) -> DataFrame:
+    """Rows as lines of the files that ``key`` names, below the place of the header."""
+    return df.select(F.col(key).alias("file"), F.lit(1).alias("place"), csv_line(*[F.col(c) for c in headers]).alias("line"))
+
+
+def _header_lines(files: DataFrame, headers: dict[str, str]) -> DataFrame:
+    return files.select("file", F.lit(0).alias("place"), csv_line(*map(F.lit, headers.values())).alias("line"))
+
+
+def write_csv_files(df: DataFrame, key: str, root: str, headers: dict[str, str]) -> DataFrame:
     """Write one CSV file per distinct value of ``key``, at ``root/<key>``.
 
     ``headers`` maps the columns to write to their header names, in order.
     Existing files are never overwritten: a target that already exists is
-    left alone and not reported. Returns the relative keys written.
+    left alone and not reported. Returns the relative names written, as ``file``.
     """
     spark = df.sparkSession
-    staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
-    out = df.select(F.col(key).alias(_KEY), *[F.col(c).alias(h) for c, h in headers.items()])
-    (
-        out.repartition(_KEY)
-        .write.options(**CSV_WRITE)
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(_KEY)
-        .csv(staging)
-    )
-    fs, hstaging, _ = _fs(spark, staging)
-    written = []
-    for status in fs.listStatus(hstaging):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(f"{_KEY}="):
-            continue
-        rel = unquote(name[len(_KEY) + 1 :])
-        parts = [
-            p.getPath().toString()
-            for p in fs.listStatus(status.getPath())
-            if p.getPath().getName().endswith(".csv")
-        ]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part for {rel}, found {len(parts)}")
-        if move_file(spark, parts[0], os.path.join(root, rel)):
-            written.append(rel)
-    return written
+    named = df.select(F.col(key).alias("file")).distinct().join(file_names(spark, root), "file", "left_anti")
+    new = spark.read.schema("file string").parquet(write_snapshot(named, work_dir(spark, "written_files")))
+    lines = _file_lines(df, key, headers).join(new, "file", "left_semi")
+    write_line_files(_header_lines(new, headers).unionByName(lines), root)
+    return new
 
 
 def landed_name(feed, seller, modified, session_time_zone: str):
@@ -115,46 +105,23 @@ def land(
     refused) and lines.
     """
     tz = spark.conf.get("spark.sql.session.timeZone")
-    plan = plan_uploads(uploads, tz)
-    written: set[str] = set()
-    counts = []
+    taken = file_names(spark, root).select(F.col("file").alias("target"), F.lit(True).alias("taken"))
+    plan = plan_uploads(uploads, tz).join(taken, "target", "left").withColumn("lands", F.col("wins") & F.col("taken").isNull()).drop("taken")
+    # Stored, as the files that are about to land must not count as taken.
+    plan = spark.read.schema(plan.schema).parquet(write_snapshot(plan, work_dir(spark, "uploads")))
+    landing = plan.filter("lands").select(F.col("source_path").alias("file_path"), "feed", F.col("target").alias("file"))
+    parts, counts = [], []
     for feed, feed_lines in lines.items():
-        feed_plan = plan.filter(F.col("feed") == feed)
-        targeted = feed_lines.join(
-            feed_plan.select(F.col("source_path").alias("file_path"), "target", "wins"), "file_path"
-        )
-        written.update(
-            write_csv_files(targeted.filter(F.col("wins")), "target", root, FEED_HEADERS[feed])
-        )
-        counts.append(targeted.groupBy(F.col("file_path").alias("source_path")).agg(F.count(F.lit(1)).alias("lines")))
-    per_upload = counts[0]
-    for c in counts[1:]:
-        per_upload = per_upload.unionByName(c)
-    # Winners without a single line still land, as a file holding the header.
-    empty = (
-        plan.filter(F.col("wins"))
-        .join(per_upload, "source_path", "left_anti")
-        .select("feed", "target")
-        .collect()
-    )
-    for row in empty:
-        header = list(FEED_HEADERS[row["feed"]].values())
-        staging = os.path.join(root, f"_staging-{uuid.uuid4().hex}")
-        blank = spark.createDataFrame([], ", ".join(f"`{h}` string" for h in header))
-        try:
-            write_single_csv(blank, os.path.join(root, row["target"]), staging)
-            written.add(row["target"])
-        except FileExistsError:
-            pass
-    landed = spark.createDataFrame([(w,) for w in sorted(written)], "target string")
-    return (
-        plan.join(per_upload, "source_path", "left")
-        .join(landed.withColumn("landed", F.lit(True)), "target", "left")
-        .select(
-            "source_path",
-            F.when(F.col("wins") & F.col("landed"), F.col("target")).alias("landed_path"),
-            F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        )
+        own = landing.filter(F.col("feed") == feed).drop("feed")
+        parts.append(_header_lines(own, FEED_HEADERS[feed]))
+        parts.append(_file_lines(feed_lines.join(own, "file_path"), "file", FEED_HEADERS[feed]))
+        counts.append(feed_lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines")).withColumn("feed", F.lit(feed)))
+    write_line_files(reduce(DataFrame.unionByName, parts), root)
+    per_upload = reduce(DataFrame.unionByName, counts).withColumnRenamed("file_path", "source_path")
+    return plan.join(per_upload, ["feed", "source_path"], "left").select(
+        "source_path",
+        F.when(F.col("lands"), F.col("target")).alias("landed_path"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
 
 

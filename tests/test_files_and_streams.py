@@ -34,7 +34,7 @@ def tricky_lines(spark):
 def test_csv_files_round_trip_exactly(spark, scratch):
     lines = tricky_lines(spark)
     written = write_csv_files(lines, "file_path", scratch, FEED_HEADERS["orders"])
-    assert sorted(written) == sorted({r[0] for r in TRICKY})
+    assert sorted(r.file for r in written.collect()) == sorted({r[0] for r in TRICKY})
     back = restore_empty(
         spark.read.options(**CSV_READ).schema(jobs.ORDER_LINE_SCHEMA).csv(
             os.path.join(scratch, "landing", "orders", "*", "*.csv")
@@ -42,7 +42,7 @@ def test_csv_files_round_trip_exactly(spark, scratch):
     )
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([r[1:] for r in TRICKY], key=repr)
     # a second write never overwrites an existing file
-    assert write_csv_files(lines, "file_path", scratch, FEED_HEADERS["orders"]) == []
+    assert write_csv_files(lines, "file_path", scratch, FEED_HEADERS["orders"]).collect() == []
 
 
 def test_export_writes_one_file_with_header(spark, scratch):
