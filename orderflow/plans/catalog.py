@@ -27,6 +27,11 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def sql_text(value: str) -> str:
+    """``value`` as it stands between single quotes in SQL."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
     return {r["col_name"]: r["data_type"] for r in rows}
@@ -50,12 +55,17 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     if spark.catalog.tableExists(name):
         details = _details(spark, name)
-        columns = lambda df: {(f.name, f.dataType.simpleString()) for f in df.schema}
+        columns = lambda df: [(f.name, f.dataType.simpleString()) for f in df.schema]
+        old, new = columns(spark.table(name)), columns(spark.read.format(fmt).options(**options).load(path))
         moved = details.get("Location", "").rstrip("/") != _normalise(spark, path)
-        if moved or columns(spark.table(name)) != columns(spark.read.format(fmt).options(**options).load(path)):
+        if moved or sorted(old) != sorted(new):
             if details.get("Type") != "EXTERNAL":
                 raise ValueError(f"{name} exists and keeps its own files")
-            spark.sql(f"DROP TABLE {_quoted(name)}")
+            if old == new and details.get("Provider") == fmt and "# Partition Information" not in details:
+                # One step, so that the name always works.
+                spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{sql_text(_normalise(spark, path))}'")
+            else:
+                spark.sql(f"DROP TABLE {_quoted(name)}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=fmt, **options)
     if spark.sql(f"SHOW CREATE TABLE {_quoted(name)}").first()[0].find("PARTITIONED BY") >= 0:

@@ -43,11 +43,14 @@ FEED_HEADERS = {
 }
 
 
+def csv_value(value: Column) -> Column:
+    """A value as CSV has it: null is written as nothing, empty text as ``""``."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(r"^[^\s\",]+( [^\s\",]+)*\z"), value).otherwise(quoted), F.lit(""))
+
+
 def csv_line(*values: Column) -> Column:
-    """One line of CSV: null is written as nothing, empty text as ``""``."""
-    quoted = lambda v: F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
-    plain = r"^[^\s\",]+( [^\s\",]+)*$"
-    return F.concat_ws(",", *[F.coalesce(F.when(v.rlike(plain), v).otherwise(quoted(v)), F.lit("")) for v in values])
+    return F.concat_ws(",", *map(csv_value, values))
 
 
 def _file_lines(df: DataFrame, key: str, headers: dict[str, str]) -> DataFrame:
