@@ -11,6 +11,10 @@ one table per concern:
   dimension;
 * batch diffs: what each orders batch added, carried, changed and dropped.
 
+The first three are persistent tables (see ``sources.keyed_table``): a merge
+rewrites only the parts that new batches change. Batches can come late, again and in
+any order, and the tables end up the same.
+
 Merges are keyed by (seller, order): one shuffle on the key, then a ranking
 or aggregation per key. A customer or seller holding a large share of rows
 does not concentrate work, because the key includes the order id.
@@ -18,16 +22,17 @@ does not concentrate work, because the key includes the order id.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from orderflow.plans.catalog import register_table, table_location
+from orderflow.plans.catalog import own_table_name, register_table, table_location
 from orderflow.sources import tables
+from orderflow.sources.keyed_table import merge_rows, read_keyed
 from orderflow.sources.listing import batch_lines, batches
-from orderflow.sources.state import work_dir, write_snapshot
+from orderflow.sources.state import work_dir
 
 ORDER_KEY = ("seller_id", "order_id")
 ORDER_VALUES = ("customer_id", "product_id", "order_date", "quantity", "note")
@@ -121,63 +126,32 @@ def merge_current_orders(state: DataFrame | None, lines: DataFrame) -> DataFrame
 # Distinct returns ---------------------------------------------------------------
 
 RETURN_KEY = ("seller_id", "order_id", *RETURN_VALUES)
-# Folder of merged batches inside the table's own; readers skip such names.
-BOOKMARK = "_merged_batches"
 
 
 def distinct_returns(lines: DataFrame) -> DataFrame:
     """One row per distinct return line, its count and the batch it first came in.
 
     Values are compared as exact text and nulls group together; lines with a
-    null order id are kept.
+    null order id are kept. ``seen`` lists the batches that hold the line, by time
+    and path, each with its number of such lines.
     """
-    return (
-        lines.groupBy(*RETURN_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("occurrences"),
-            F.min(F.struct(F.col("batch_modified"), F.col("file_path"))).alias("first"),
-        )
-        .select(
-            *RETURN_KEY,
-            "occurrences",
-            F.col("first.file_path").alias("first_path"),
-            F.col("first.batch_modified").alias("first_modified"),
-        )
-    )
+    per_batch = lines.groupBy(*RETURN_KEY, "batch_modified", "file_path").agg(F.count(F.lit(1)).alias("lines"))
+    seen = F.array(F.struct(F.col("batch_modified").alias("modified"), F.col("file_path").alias("path"), "lines"))
+    return merge_distinct_returns(per_batch.select(*RETURN_KEY, seen.alias("seen")))
 
 
-def merge_distinct_returns(
-    state: DataFrame | None,
-    merged_batches: DataFrame | None,
-    lines: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert return lines into a distinct-returns state, once per batch.
+def merge_distinct_returns(rows: DataFrame) -> DataFrame:
+    """Reduce rows of ``distinct_returns`` from several merges to one per return.
 
-    ``merged_batches`` (one ``file_path`` per row) is the bookmark of batches
-    already folded in; their lines are skipped, so replaying a batch changes
-    nothing. Returns the new state and the new bookmark.
+    A batch counts once, however often it was merged.
     """
-    if merged_batches is not None:
-        lines = lines.join(merged_batches, "file_path", "left_anti")
-    incoming = distinct_returns(lines)
-    new_batches = lines.select("file_path").distinct()
-    if state is None:
-        return incoming, new_batches
-    both = state.unionByName(incoming)
-    merged = (
-        both.groupBy(*RETURN_KEY)
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.min(F.struct("first_modified", "first_path")).alias("first"),
-        )
-        .select(
-            *RETURN_KEY,
-            "occurrences",
-            F.col("first.first_path").alias("first_path"),
-            F.col("first.first_modified").alias("first_modified"),
-        )
+    merged = rows.groupBy(*RETURN_KEY).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
+    return merged.select(
+        *RETURN_KEY,
+        F.aggregate("seen", F.lit(0).cast("bigint"), lambda n, x: n + x["lines"]).alias("occurrences"),
+        F.get("seen", F.lit(0))["path"].alias("first_path"),
+        "seen",
     )
-    return merged, merged_batches.unionByName(new_batches).distinct()
 
 
 # Per-batch lines of each order ---------------------------------------------------
@@ -214,21 +188,33 @@ def order_versions(lines: DataFrame) -> DataFrame:
     Per key, batches are ordered by time then path; a batch's line is its
     greatest line for the key, and it starts a version when it differs (nulls
     equal) from the previous batch's line. Valid intervals run from a
-    version's first batch to the next version's first.
+    version's first batch to the next version's first. ``batches`` lists all batches
+    that hold the version, so that a late one can still be put in its place.
 
-    Everything runs in one window specification, after a single shuffle by key.
+    Everything runs after a single shuffle by key.
     """
     heads, spec = _lines_in_order(lines)
-    flagged = heads.withColumn("previous", F.lag("line").over(spec)).filter(
-        F.col("previous").isNull() | ~_same_line("line", "previous")
-    )
-    return flagged.select(
+    new = F.col("previous").isNull() | ~_same_line("line", "previous")
+    numbered = heads.withColumn("previous", F.lag("line").over(spec)).withColumn("version", F.count_if(new).over(spec).cast("int"))
+    batch = F.struct(F.col("batch_modified").alias("modified"), F.col("file_path").alias("path"))
+    versions = numbered.groupBy(*ORDER_KEY, "version").agg(F.any_value("line").alias("line"), F.array_sort(F.collect_list(batch)).alias("batches"))
+    valid_from = F.get("batches", F.lit(0))["modified"]
+    valid_to = F.lead(valid_from).over(Window.partitionBy(*ORDER_KEY).orderBy("version"))
+    return versions.select(
         *ORDER_KEY,
-        F.row_number().over(spec).cast("int").alias("version"),
+        "version",
         *[F.col(f"line.{c}").alias(c) for c in ORDER_VALUES],
-        F.col("batch_modified").alias("valid_from"),
-        F.lead("batch_modified").over(spec).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        valid_from.alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        "batches",
+    )
+
+
+def merge_order_versions(rows: DataFrame) -> DataFrame:
+    """Reduce rows of ``order_versions`` from several merges to one history per order."""
+    lines = rows.select(*ORDER_KEY, *ORDER_VALUES, F.explode("batches").alias("batch"))
+    return order_versions(lines.select("*", F.col("batch.modified").alias("batch_modified"), F.col("batch.path").alias("file_path")))
 
 
 def snapshot_diff(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -273,10 +259,42 @@ def snapshot_diff(lines: DataFrame, listing: DataFrame) -> DataFrame:
 # Jobs over a tables directory ------------------------------------------------
 
 
-def _stored(spark: SparkSession, table: str | None) -> DataFrame | None:
+# Merges that work off a backlog of batches.
+STEPS = 2
+
+
+def _in_steps(lines: DataFrame, listing: DataFrame, steps: int) -> Iterator[DataFrame]:
+    """The lines by the time of their batch, in parts with about as many batches."""
+    at = F.unix_micros("modified")
+    cuts = batches(listing).select(F.percentile_approx(at, [i / steps for i in range(1, steps)])).first()[0] or []
+    at = F.unix_micros("batch_modified")
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        part = lines if low is None else lines.where(at > low)
+        yield part if high is None else part.where(at <= high)
+
+
+def _merged_table(
+    spark: SparkSession,
+    table: str | None,
+    name: str,
+    parts: Iterator[DataFrame],
+    reduce_lines: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge lines into the named table, part by part, and return the table's rows.
+
+    Without a name, the table gets a new one.
+    """
     if table and spark.catalog.tableExists(table):
-        return spark.table(table)
-    return None
+        path = table_location(spark, table)
+    else:
+        path = work_dir(spark, name)
+        table = table or own_table_name(path, name)
+    for part in parts:
+        rows = reduce_lines(part)
+        merge_rows(rows, path, ORDER_KEY, combine)
+        register_table(spark, table, path)
+    return read_keyed(spark, path, rows.schema)
 
 
 def current_orders_upsert(
@@ -284,18 +302,12 @@ def current_orders_upsert(
 ) -> DataFrame:
     """Fold every orders batch into a persistent current-orders table.
 
-    The merged table is written as a new Parquet snapshot in the shared job
-    folder and read back, so downstream work starts from the stored table
-    rather than the merge's lineage. With ``table`` (a catalog name), the
-    existing table is the starting state and the name is re-pointed at the new
-    snapshot afterwards; running again over the same batches changes nothing.
+    ``table`` is its catalog name; if it exists, it is merged into. Running again
+    over the same batches changes nothing.
     """
-    root = work_dir(spark, "current_orders")
-    merged = merge_current_orders(_stored(spark, table), order_batch_lines(spark, tables_dir))
-    path = write_snapshot(merged, root)
-    if table:
-        register_table(spark, table, path)
-    return spark.read.parquet(path).select(*CURRENT_ORDER_COLUMNS)
+    parts = _in_steps(order_batch_lines(spark, tables_dir), tables.feed_files(spark, tables_dir), STEPS)
+    rows = _merged_table(spark, table, "current_orders", parts, current_orders, _reduce_current)
+    return rows.select(*CURRENT_ORDER_COLUMNS)
 
 
 def distinct_returns_job(
@@ -303,26 +315,23 @@ def distinct_returns_job(
 ) -> DataFrame:
     """Fold every returns batch into a persistent distinct-returns table.
 
-    With ``table``, the stored table and its bookmark of merged batches are the
-    starting state, so a batch already merged is skipped and replaying it changes
-    nothing. The bookmark lies inside the table's folder: re-pointing the name
-    moves both at once, and a run that fails before that changes neither.
+    ``table`` is its catalog name; if it exists, it is merged into. Each row knows
+    the batches it came from, so a batch that is merged again counts once.
     """
-    state = _stored(spark, table)
-    done = None if state is None else spark.read.parquet(os.path.join(table_location(spark, table), BOOKMARK))
-    merged, batches_merged = merge_distinct_returns(state, done, return_batch_lines(spark, tables_dir))
-    path = write_snapshot(merged, work_dir(spark, "distinct_returns"))
-    batches_merged.write.parquet(os.path.join(path, BOOKMARK))
-    if table:
-        register_table(spark, table, path)
-    return spark.read.parquet(path).select(*DISTINCT_RETURN_COLUMNS)
+    parts = _in_steps(return_batch_lines(spark, tables_dir), tables.feed_files(spark, tables_dir), STEPS)
+    rows = _merged_table(spark, table, "distinct_returns", parts, distinct_returns, merge_distinct_returns)
+    return rows.select(*DISTINCT_RETURN_COLUMNS)
+
 
+def order_history_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Fold every orders batch into a persistent history of each order's versions.
 
-def order_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Persistent version history of every order, with validity intervals."""
-    root = work_dir(spark, "order_history")
-    path = write_snapshot(order_versions(order_batch_lines(spark, tables_dir)), root)
-    return spark.read.parquet(path)
+    ``table`` is its catalog name; if it exists, it is merged into. A changed order
+    closes its last version; a late batch is put where its time belongs.
+    """
+    parts = _in_steps(order_batch_lines(spark, tables_dir), tables.feed_files(spark, tables_dir), STEPS)
+    rows = _merged_table(spark, table, "order_history", parts, order_versions, merge_order_versions)
+    return rows.drop("bucket", "batches")
 
 
 def batch_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ always see the current files.
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def own_table_name(folder: str, base: str) -> str:
+    """A name for a table whose folder nobody else has."""
+    return f"orderflow_{os.path.basename(folder)[:12]}.{base}"
+
+
 def sql_text(value: str) -> str:
     """``value`` as it stands between single quotes in SQL."""
     return value.replace("\\", "\\\\").replace("'", "\\'")

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.plans.catalog import sql_query
+from orderflow.plans.catalog import own_table_name, sql_query
 from orderflow.plans.publish import (
     PUBLISHED_COLUMNS,
     SAMPLE_ORDER,
@@ -93,10 +93,6 @@ def export_sample_csv_job(spark: SparkSession, tables_dir: str, n: int = 100) ->
     ).select(*PUBLISHED_COLUMNS)
 
 
-def _table_name(root: str, base: str) -> str:
-    return f"orderflow_{os.path.basename(root)[:12]}.{base}"
-
-
 def register_published_table(
     spark: SparkSession, tables_dir: str, table: str | None = None
 ) -> DataFrame:
@@ -106,7 +102,7 @@ def register_published_table(
     name afterwards are those of the second publish.
     """
     root = work_dir(spark, "register")
-    name = table or _table_name(root, "joined_data")
+    name = table or own_table_name(root, "joined_data")
     listing = tables.feed_files(spark, tables_dir)
     first_ts = landing_as_of(listing)
     _published(spark, tables_dir, root, first_ts, name)
@@ -117,7 +113,7 @@ def register_published_table(
 def sql_sample_published(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The documented ad-hoc query: all columns, ten rows, by a quoted table name."""
     root = work_dir(spark, "sql_sample")
-    name = table or _table_name(root, "joined_data")
+    name = table or own_table_name(root, "joined_data")
     _published(spark, tables_dir, root, None, name)
     quoted = ".".join(f'"{p}"' for p in name.split("."))
     order = ", ".join(f"{c} ASC NULLS LAST" for c in SAMPLE_ORDER)

@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 
 from orderflow.operators.merge import (
+    ORDER_KEY,
+    _reduce_current,
     current_orders,
+    distinct_returns,
     merge_current_orders,
     merge_distinct_returns,
+    merge_order_versions,
     order_versions,
 )
+from orderflow.sources.keyed_table import merge_rows, read_keyed
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -69,12 +77,11 @@ def test_distinct_returns_replay_changes_nothing(spark):
                               ("r1", T0, "S1", None, "Other", None, None)])
     b2 = return_lines(spark, [("r2", T0 + dt.timedelta(days=1), "S1", "O1", "Defective", "2024-01-02", None),
                               ("r2", T0 + dt.timedelta(days=1), "S1", "O1", "defective", "2024-01-02", None)])
-    state, done = merge_distinct_returns(None, None, b1)
-    state, done = merge_distinct_returns(state, done, b2)
-    once = as_set(state.drop("first_modified"))
-    state, done = merge_distinct_returns(state, done, b2)
-    state, done = merge_distinct_returns(state, done, b1)
-    assert as_set(state.drop("first_modified")) == once
+    state = merge_distinct_returns(distinct_returns(b2).unionByName(distinct_returns(b1)))
+    once = as_set(state)
+    for again in (b2, b1):
+        state = merge_distinct_returns(state.unionByName(distinct_returns(again)))
+    assert as_set(state) == once
     rows = {(r.order_id, r.return_reason): r for r in state.collect()}
     assert rows[("O1", "Defective")].occurrences == 3
     assert rows[("O1", "Defective")].first_path == "r1"
@@ -95,6 +102,47 @@ def test_versions_start_only_on_change(spark):
     assert rows[2].valid_to is None
 
 
+def test_late_batches_take_their_place_in_the_history(spark):
+    day = lambda n: T0 + dt.timedelta(days=n)
+    # O1 changes and changes back; O2 never changes.
+    quantities = {0: "1", 1: "1", 2: "5", 3: "1", 4: "1"}
+    parts = [
+        order_lines(spark, [(f"b{n}", day(n), "S1", "O1", "C1", "P1", "2024-01-01", q, None), (f"b{n}", day(n), "S1", "O2", "C2", None, None, "2", None)])
+        for n, q in quantities.items()
+    ]
+    whole = order_versions(reduce(DataFrame.unionByName, parts))
+    assert sorted((r.order_id, r.version, r.quantity) for r in whole.collect()) == [("O1", 1, "1"), ("O1", 2, "5"), ("O1", 3, "1"), ("O2", 1, "2")]
+    expected = as_set(whole)
+    for order in [(4, 0, 2, 1, 3), (2, 2, 4, 3, 0, 1)]:
+        state = order_versions(parts[order[0]])
+        for n in order[1:]:
+            state = merge_order_versions(state.unionByName(order_versions(parts[n])))
+            state = spark.createDataFrame(state.collect(), state.schema)
+        assert as_set(state) == expected
+
+
+def test_a_merge_rewrites_only_what_it_changes(spark, scratch):
+    path = os.path.join(scratch, "orders")
+    line = lambda batch, n, i, q: (batch, T0 + dt.timedelta(days=n), "S1", f"O{i}", "C1", "P1", "2024-01-01", q, None)
+    first = current_orders(order_lines(spark, [line("b1", 0, i, "1") for i in range(200)]))
+    second = current_orders(order_lines(spark, [line("b2", 1, 7, "2"), line("b2", 1, 900, "1")]))
+    late = current_orders(order_lines(spark, [line("b0", -1, 7, "9")]))
+    merge = lambda rows: merge_rows(rows, path, ORDER_KEY, _reduce_current)
+    files = lambda: {os.path.join(at, n): os.stat(os.path.join(at, n)).st_mtime_ns for at, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
+    merge(first)
+    before = files()
+    rewritten = merge(second)
+    assert 1 <= len(rewritten) <= 2
+    kept = {f for f in before if int(f.split("bucket=")[1].split("/")[0]) not in rewritten}
+    assert len(kept) > 20 and all(files().get(f) == before[f] for f in kept)
+    after = files()
+    for again in (second, first, late):
+        assert merge(again) == []
+    assert files() == after
+    rows = {r.order_id: r.quantity for r in read_keyed(spark, path, first.schema).collect()}
+    assert len(rows) == 201 and rows["O7"] == "2"
+
+
 def test_upsert_jobs_into_named_tables_are_replay_safe(spark, tables_dir):
     from orderflow.operators.merge import current_orders_upsert, distinct_returns_job
 
@@ -102,7 +150,7 @@ def test_upsert_jobs_into_named_tables_are_replay_safe(spark, tables_dir):
     first = as_set(current_orders_upsert(spark, tables_dir, table="upsert_check.current_orders"))
     again = as_set(current_orders_upsert(spark, tables_dir, table="upsert_check.current_orders"))
     assert first == again
-    assert as_set(spark.table("upsert_check.current_orders").drop("source_modified")) == first
+    assert as_set(spark.table("upsert_check.current_orders").drop("source_modified", "bucket")) == first
     r1 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
     r2 = as_set(distinct_returns_job(spark, tables_dir, table="upsert_check.distinct_returns"))
     assert r1 == r2
