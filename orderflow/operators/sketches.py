@@ -91,21 +91,28 @@ def co_returned_pairs(reconciled: DataFrame) -> DataFrame:
 def pairs_from_customer_products(cp: DataFrame) -> DataFrame:
     """Unordered product pairs returned by at least two distinct customers.
 
+    Of two customers who share a pair, one isn't the customer with the most
+    products. So only the others' products are paired, and for each of these pairs
+    two lookups tell whether that one customer has it, too. Someone who returns a bit
+    of everything would otherwise make nearly all pairs, few of which anyone shares.
+
     Each product of a customer is joined with all of that customer's products.
     One side is dealt into parts by product and the other is repeated for each
     part. Pairs are counted before they are shuffled.
     """
+    most = cp.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "customer_id").first()
+    largest = F.col("customer_id") == F.lit(most.customer_id if most else None).cast("string")
+    held = cp.where(largest).select("product_id", F.lit(1).alias("held"))
+    rest = cp.where(~largest)
     part = F.pmod(F.xxhash64("product_id"), F.lit(PAIR_PARTS)).cast("int").alias("part")
     every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part")
-    a = cp.select("customer_id", part, F.col("product_id").alias("product_a"))
-    b = cp.select("customer_id", every, F.col("product_id").alias("product_b"))
-    return (
-        a.join(b, ["customer_id", "part"])
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("customers"))
-        .where("customers >= 2")
-    )
+    a = rest.select("customer_id", part, F.col("product_id").alias("product_a"))
+    b = rest.select("customer_id", every, F.col("product_id").alias("product_b"))
+    pairs = a.join(b, ["customer_id", "part"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("others"))
+    for side in ("product_a", "product_b"):
+        pairs = pairs.join(held.withColumnsRenamed({"product_id": side, "held": f"has_{side}"}), side, "left")
+    too = F.when(F.col("has_product_a").isNotNull() & F.col("has_product_b").isNotNull(), 1).otherwise(0)
+    return pairs.select("product_a", "product_b", (F.col("others") + too).alias("customers")).where("customers >= 2")
 
 
 # Jobs over a tables directory ------------------------------------------------
