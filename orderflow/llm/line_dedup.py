@@ -14,7 +14,6 @@ of fixed size in which rare words may share a slot, however large the vocabulary
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from math import ceil
 
 import numpy as np
@@ -36,6 +35,9 @@ SIMILARITY = 0.8
 SLOT_BITS = 25
 BLOCK_BITS = 15
 
+# Slots of the table that tells which words are still looked for, one byte each.
+WANTED_BITS = 22
+
 # Text scanned at once by a worker, in bytes.
 SLICE_BYTES = 1 << 20
 
@@ -46,11 +48,6 @@ COUNTED_WORDS = 1 << 22
 # are dealt into blocks, and every two blocks meet in a group of their own.
 BLOCK_LINES = 10_000
 
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-# A random number for each byte value.
-_BYTE_UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
-
-
 def _key(row: str = "") -> Column:
     """The key that ``keyed`` gives a document."""
     return F.xxhash64(f"{row}doc_id", text_or_empty(F.col(f"{row}text")))
@@ -70,11 +67,25 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()[filled]], upto[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2^64, and of its inverse."""
-    base = 0x9E3779B97F4A7C15
-    return tuple(np.cumprod(np.full(size, x, np.uint64)) for x in (base, pow(base, -1, 1 << 64)))
+def _hashed(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings of the given starts and sizes, 8 bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.lib.stride_tricks.as_strided(padded.view(np.uint8)[:8].view("<u8"), (len(data) + 1,), (1,))
+    hashes = size.astype(np.uint64)
+    left, which = size, slice(None)
+    while len(start):
+        # What lies behind a string's end is shifted out.
+        unused = (8 - np.minimum(left, 8)).astype(np.uint64) << np.uint64(3)
+        hashes[which] = paired(hashes[which], eights[start] << unused)
+        longer = np.flatnonzero(left > 8)
+        which = longer if isinstance(which, slice) else which[longer]
+        start, left = start[longer] + 8, left[longer] - 8
+    return paired(hashes, hashes)
+
+
+def _counted_up(at: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """How many of the ``marks`` stand before each place; both in order."""
+    return np.repeat(np.arange(len(marks) + 1), np.diff(np.searchsorted(at, marks), prepend=0, append=len(at)))
 
 
 class ScannedWords:
@@ -83,37 +94,29 @@ class ScannedWords:
     def __init__(self, texts: pa.Array):
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
-        data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.array([], np.uint8)
+        self.data = data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.array([], np.uint8)
         self.begin = (offsets - offsets[0]).astype(np.int64)
-        filled = np.concatenate([[False], ~_IS_SPACE[data], [False]])
+        filled = np.zeros(len(data) + 2, bool)
+        # Bytes 9 to 13 and 32 are white space; below 9 the difference wraps around.
+        filled[1:-1] = (data > 32) | ((data - np.uint8(9) > 4) & (data != 32))
+        changes = np.flatnonzero(filled[1:] != filled[:-1])
+        self.at, ends = changes[::2].copy(), changes[1::2].copy()
         # A word also ends where its text does.
-        starts, ends = filled[1:-1] & ~filled[:-2], filled[1:-1] & ~filled[2:]
-        edges = self.begin[(self.begin > 0) & (self.begin < len(data))]
-        starts[edges] = filled[1:-1][edges]
-        ends[edges - 1] = filled[1:-1][edges - 1]
-        self.at = np.flatnonzero(starts)
-        forth, back = _powers(1 << max(20, (len(data) + 1).bit_length()))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_UNITS[data] * forth[: len(data)])])
-
-        def hashed(lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-            plain = (sums[hi] - sums[lo]) * back[lo]
-            return paired(plain, plain)
-
-        self.hashed = hashed
-        self.hashes = hashed(self.at, np.flatnonzero(ends) + 1)
+        edges = np.unique(self.begin[(self.begin > 0) & (self.begin < len(data))])
+        if len(edges := edges[filled[edges] & filled[edges + 1]]):
+            self.at = np.insert(self.at, np.searchsorted(self.at, edges), edges)
+            ends = np.insert(ends, np.searchsorted(ends, edges), edges)
+        self.hashes = _hashed(data, self.at, ends - self.at)
         self.slots = (self.hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        self.newlines = newlines = np.flatnonzero(data == 10)
-        self.doc = np.searchsorted(self.begin, self.at, "right") - 1
-        before = np.searchsorted(newlines, self.at)
+
+    def find_lines(self) -> None:
+        """Also find each word's text, and its line within it."""
+        newlines = np.flatnonzero(self.data == 10)
+        self.doc = _counted_up(self.at, self.begin[1:-1])
+        before = _counted_up(self.at, newlines)
         self.line_no = before - np.searchsorted(newlines, self.begin)[self.doc]
         self.line = before + self.doc  # differs between any two lines with words
 
-    def line_hashes(self, words: np.ndarray) -> np.ndarray:
-        """Hashes of the whole lines that the given words stand in."""
-        doc, bounds = self.doc[words], np.concatenate([[-1], self.newlines, [self.begin[-1]]])
-        before = self.line[words] - doc
-        return self.hashed(np.maximum(bounds[before] + 1, self.begin[doc]), np.minimum(bounds[before + 1], self.begin[doc + 1]))
-
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -159,15 +162,17 @@ SUMMARY = ["bits1", "bits2", "bits3", "bits4"]
 POSTING = ["doc_id", "key", "word", "line_no", "size", "place", *SUMMARY]
 
 
-def _prefixes(table, block_lines: int):
+def _prefixes(table, block_lines: int, sought=None):
     """Postings: each word in a line's prefix that other lines may have too, with
     the size of the line's word set and a summary of it.
 
-    Reads the id, the key, the text and the numbers of lines to leave out.
+    Reads the id, the key, the text and the numbers of lines to leave out. With
+    ``sought``, which tells the words looked for by their last bits, most others are left out.
     """
 
     def postings(texts: pa.Array, left_out: pa.Array) -> list:
         found = ScannedWords(texts)
+        found.find_lines()
         row = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(left_out), 0).to_numpy())
         skipped = (row << 32) | left_out.flatten().to_numpy()
         first = np.flatnonzero(np.diff(found.line, prepend=-1))
@@ -206,6 +211,9 @@ def _prefixes(table, block_lines: int):
             own = (paired(bits[0], bits[1])[of[split]] % blocks[split].astype(np.uint64)).astype(int)
             meeting = np.minimum(own, other) * blocks[split] + np.maximum(own, other)
             word[split] = paired(word[split], meeting.astype(np.uint64))
+        if sought is not None:
+            chosen = sought.value[(word & np.uint64((1 << WANTED_BITS) - 1)).astype(np.int64)]
+            sent, of, word = sent[chosen], of[chosen], word[chosen]
         source = kept[order[sent]]
         values = [x.astype(np.int32) for x in (found.line_no[source], size[of], place[sent])] + [x[of].view(np.int64) for x in bits]
         return [found.doc[source], pa.array(word.view(np.int64)), *map(pa.array, values)]
@@ -315,7 +323,8 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     docs = docs.withColumn("key", _key())
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, key long, word long, line_no int, size int, place int, {', '.join(f'{bits} long' for bits in SUMMARY)}"
-    postings = docs.select("doc_id", "key", "text", "left_out").mapInArrow(_prefixes(table, block_lines), schema)
+    texts = docs.select("doc_id", "key", "text", "left_out")
+    postings = texts.mapInArrow(_prefixes(table, block_lines), schema)
     in_order = postings.repartition("word").sortWithinPartitions("word", *AT)
     found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_key long, other_line int"), "line_dedup")
     at = F.struct(*AT)
@@ -323,11 +332,20 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     settled = _verified(found.select(at.alias("later"), other.alias("earlier")), docs)
 
     left = found.withColumn("at", at).join(settled, F.col("at") == F.col("later"), "left_anti").select("at", *POSTING[2:])
-    left = broadcast_if_small(stored(left, "line_dedup"), 100)
-    rest = left.alias("x").join(
-        postings.withColumn("at", at).alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.at") > F.col("y.at")) & _may_match()
+    left = stored(left, "line_dedup")
+    sought = np.zeros(1 << WANTED_BITS, bool)
+    slot = F.col("word").bitwiseAND(F.lit((1 << WANTED_BITS) - 1)).cast("int").alias("slot")
+    sought[left.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    sought = docs.sparkSession.sparkContext.broadcast(sought)
+    again = texts.mapInArrow(_prefixes(table, block_lines, sought), schema)
+    rest = broadcast_if_small(left, 100).alias("x").join(
+        again.withColumn("at", at).alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("x.at") > F.col("y.at")) & _may_match()
     )
-    return settled.unionAll(_verified(rest.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier")), docs)).distinct()
+    rest = _verified(rest.select(F.col("x.at").alias("later"), F.col("y.at").alias("earlier")), docs)
+    # Everything is stored by now.
+    table.unpersist()
+    sought.unpersist()
+    return settled.unionAll(rest).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
