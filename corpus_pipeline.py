@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     model = bpe.load_model(spark, os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
-    return bpe.decode(bpe.encode(docs, model), model)
+    return bpe.round_trip(docs, model)
 
 
 STAGES = [

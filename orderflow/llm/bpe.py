@@ -178,6 +178,17 @@ def _mapped(model, step: str, name: str):
     return run
 
 
+def _there_and_back(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = FragmentEncoder(model.value)
+        for batch in batches:
+            for lo, hi in slices(batch.column(1), SLICE_BYTES // 4):
+                ids = coder.encode(batch.column(1).slice(lo, hi - lo))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), coder.decode(ids), ids], ["doc_id", "text", "ids"])
+
+    return run
+
+
 def load_model(spark: SparkSession, path: str):
     """A tokenizer file (a few MB) as a broadcast for the executors."""
     with open(path, encoding="utf-8") as file:
@@ -202,9 +213,16 @@ def decode(encoded: DataFrame, model) -> DataFrame:
     return both.mapInArrow(_mapped(model, "decode", "text"), f"doc_id {id_type}, text string, kept_ids array<int>").withColumnRenamed("kept_ids", "ids")
 
 
+def round_trip(docs: DataFrame, model) -> DataFrame:
+    """``decode(encode(docs))`` in one pass, so that a task has one worker, not two."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", text_or_empty(F.col("text")).alias("text"))
+    return texts.mapInArrow(_there_and_back(model), f"doc_id {id_type}, text string, ids array<int>")
+
+
 def token_digests(docs: DataFrame, model) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and decoded text."""
-    return decode(encode(docs, model), model).select(
+    return round_trip(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

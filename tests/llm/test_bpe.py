@@ -5,7 +5,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from orderflow.llm.bpe import VOCABULARY, decode, encode, encoded_documents, load_model
+from orderflow.llm.bpe import VOCABULARY, decode, encode, encoded_documents, load_model, round_trip
 from orderflow.sources.tables import read_table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -26,6 +26,8 @@ def test_encoding_equals_the_library(spark):
         ids = library.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == ids, ODD[r.doc_id]
         assert r.text == library.decode(ids, skip_special_tokens=False)
+    plain = lambda found: sorted((r.doc_id, r.text, r.ids) for r in found)
+    assert plain(round_trip(docs, model).collect()) == plain(rows)
     assert encode(docs.limit(0), model).count() == 0
 
 
