@@ -160,6 +160,15 @@ def test_arriving_files_are_read_by_their_own_headers(spark, scratch):
     ]
 
 
+def test_a_file_with_too_many_columns_fails_the_stream(spark, scratch):
+    source, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(source)
+    with open(os.path.join(source, "wide.csv"), "w") as file:
+        file.write(",".join([*(f"x{i}" for i in range(jobs.MOST_COLUMNS)), "Order ID"]) + "\n" + "," * jobs.MOST_COLUMNS + "O1\n")
+    with pytest.raises(Exception, match="more than 64 columns"):
+        jobs.ingest_lines(spark, source, source, jobs.ORDER_LINE_SCHEMA, out, ck)
+
+
 def test_dedup_stream_takes_files_with_old_times(spark, scratch):
     source, output, checkpoint = (os.path.join(scratch, x) for x in ("events", "out", "checkpoint"))
     at = dt.datetime(2024, 1, 1)
