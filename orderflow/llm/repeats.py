@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from orderflow.llm.bitmaps import with_possible_partner
 from orderflow.llm.grams import extended, least_positions, paired, window_hashes
 from orderflow.llm.bpe import slices
 from orderflow.llm.storage import broadcast_if_small, stored
@@ -85,14 +86,19 @@ def repeated_runs(texts: DataFrame, units_of: Units, length: int, gram: int) ->
 def with_ranges(texts: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
     """``texts`` with the array ``ranges`` of each document's range structs.
 
-    ``ranges`` has ``doc_id``, ``key`` and the struct ``range``.
+    ``ranges`` has ``doc_id``, ``key`` and the struct ``range``. Texts without any
+    range are not shuffled; ``how`` says whether they stay ("left").
     """
     lists = stored(
         ranges.groupBy("doc_id", "key").agg(F.collect_list("range").alias("ranges")).withColumnsRenamed({"doc_id": "of", "key": "of_key"}),
         "repeats",
     )
+    marked = with_possible_partner(texts, lists.select(F.col("of_key").alias("key")), "key")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("key") == F.col("of_key"))
-    return texts.join(lists, same, how).select("doc_id", "key", "text", "ranges")
+    found = marked.where("possible").join(lists, same, how).select("doc_id", "key", "text", "ranges")
+    if how == "inner":
+        return found
+    return found.unionByName(marked.where("not possible").select("doc_id", "key", "text"), allowMissingColumns=True)
 
 
 def _windows(units_of: Units, length: int):
