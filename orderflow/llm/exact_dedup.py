@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from orderflow.llm.bitmaps import with_possible_partner
 from orderflow.llm.storage import stored
 from orderflow.llm.words import text_or_empty
 from orderflow.sources.tables import read_table
@@ -122,33 +123,42 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored. One row per input
     row: ``doc_id``, ``keep_id`` (the largest id with the text), ``group_size``,
-    ``kept`` and ``text_sha256``. A null text equals an empty one. Rows that
-    repeat an id with its text are one document delivered twice: each counts in
-    ``group_size``, and all are kept or dropped together. A null id stays only
-    where no other row has its text.
+    ``kept`` and ``text_sha256``. A null text equals an empty one. Exactly one
+    row of equal texts is kept: if several have the largest id, any one of them.
+    A null id is smaller than all others, so it stays only where no row with an
+    id has its text. Texts of any length are compared whole. An empty table gives
+    an empty result.
     """
     text = text_or_empty(F.col("text"))
     light = docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("print"))
+    light = light.withColumn("row", F.monotonically_increasing_id())
     light = stored(light, "exact_dedup")
     rows = light.count()
     bits = min(62, ceil(log2(max(2, rows))) + SPARE_BITS)
     short = lambda print_: F.shiftrightunsigned(print_, 64 - bits)
-    suspects = suspect_fingerprints(light.select(short(F.col("print")).alias("short")), bits, rows)
+    suspects = stored(suspect_fingerprints(light.select(short(F.col("print")).alias("short")), bits, rows), "exact_dedup")
 
     # Equal bytes are grouped where they are read before anything is shuffled,
     # so a text that many documents share travels once per partition.
+    texts = docs.select(text.alias("text")).withColumn("short", short(F.xxhash64("text")))
     verified = (
-        docs.select("doc_id", text.alias("text")).withColumn("short", short(F.xxhash64("text")))
-        .join(suspects, "short", "left_semi")
-        .groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        with_possible_partner(texts, suspects, "short").where("possible")
+        .groupBy("short", "text").agg(F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
-        .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select(F.sha2("text", 256).alias("text_sha256"), "group_size")
     )
-    return light.join(verified, "text_sha256", "left").select(
+    verified = stored(verified, "exact_dedup")
+    stays = (
+        with_possible_partner(light, verified.select("text_sha256"), "text_sha256").where("possible")
+        .groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row")).alias("stays"))
+    )
+    found = light.join(verified.join(stays, "text_sha256"), "text_sha256", "left")
+    alone = F.col("group_size").isNull()
+    return found.select(
         "doc_id",
-        F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        (alone | (F.col("row") == F.col("stays.row"))).alias("kept"),
         "text_sha256",
     )
 

@@ -20,12 +20,14 @@ def check(rows, texts):
     groups = defaultdict(list)
     for i, t in texts:
         groups[t or ""].append(i)
-    want = []
-    for i, t in texts:
-        same = groups[t or ""]
-        keep = max((x for x in same if x is not None), default=None)
-        want.append((i, keep, len(same), i == keep, hashlib.sha256((t or "").encode()).hexdigest()))
-    assert sorted(map(tuple, rows), key=str) == sorted(want, key=str)
+    want, stays = [], []
+    for t, ids in groups.items():
+        keep = max((x for x in ids if x is not None), default=None)
+        digest = hashlib.sha256(t.encode()).hexdigest()
+        want += [(i, keep, len(ids), digest) for i in ids]
+        stays.append((keep, digest))
+    assert sorted(((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows), key=str) == sorted(want, key=str)
+    assert sorted(((r.doc_id, r.text_sha256) for r in rows if r.kept), key=str) == sorted(stays, key=str)
 
 
 def test_documents(spark, data_root):
@@ -35,7 +37,7 @@ def test_documents(spark, data_root):
 
 
 def test_odd_rows(spark):
-    texts = [(1, None), (2, ""), (3, " "), (4, "é"), (5, "e\u0301"), (5, "e\u0301"), (None, "a"), (6, "a"), (None, "b"), (7, "x" * 300_000), (8, "x" * 300_000)]
+    texts = [(1, None), (2, ""), (3, " "), (4, "é"), (5, "e\u0301"), (5, "e\u0301"), (None, "a"), (6, "a"), (None, "b"), (None, "c"), (None, "c"), (7, "x" * 300_000), (8, "x" * 300_000)]
     texts += [(100 + i, "copy") for i in range(500)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts], "doc_id long, text string, keep_id int")
     check(exact_duplicates(docs).collect(), texts)
