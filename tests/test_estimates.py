@@ -75,6 +75,27 @@ def test_propensity_learns_product_risk_on_held_out_orders(spark):
     assert wins / (len(pos) * len(neg)) >= 0.7
 
 
+def test_propensity_learns_categories_of_products_seen_once(spark):
+    rng = random.Random(8)
+    rows, listings = [], []
+    for i in range(4000):
+        risky = i % 3 == 0
+        rows.append(("S1", f"O{i}", None, f"P{i}", None, None, rng.random() < (0.5 if risky else 0.05)))
+        listings.append((i, "S1", f"P{i}", " Shoes" if risky else "toys", 1.0, dt.datetime(2024, 1, 1)))
+    flags = spark.createDataFrame(
+        rows,
+        "seller_id string, order_id string, customer_id string, product_id string, "
+        "order_date string, quantity string, returned boolean",
+    )
+    catalogue = spark.createDataFrame(
+        listings, "listing_id bigint, seller_id string, product_id string, category string, price double, listed_at timestamp"
+    )
+    scored = {r.order_id: r.probability for r in propensity(flags, catalogue=catalogue).collect()}
+    shoes = [p for o, p in scored.items() if int(o[1:]) % 3 == 0]
+    toys = [p for o, p in scored.items() if int(o[1:]) % 3]
+    assert len(shoes) + len(toys) == 400 and min(shoes) > max(toys)
+
+
 def test_segments_cover_every_customer_once(spark):
     rows = [("S1", f"O{i}", f"C{i % 50}", f"P{i % 7}", "2024-01-01", "1", i % 3 == 0) for i in range(500)]
     rows.append(("S1", "O-null", None, "P1", "2024-01-01", "1", False))
