@@ -5,9 +5,10 @@ Such pairs therefore mark certain cuts: texts are cut there, each distinct
 fragment of a batch is encoded once, and the ids are put together again. The
 result equals encoding the whole text.
 
-Cuts are made at ASCII white space and between an ASCII letter and a following
-sign or digit, where the tokenizer also starts a new word. Pairs of letters are
-not used: a cut between them would move the mark that ends a word.
+Texts are first cut at ASCII white space and between an ASCII letter and a
+following sign or digit. Words of letters are then cut inside too, between
+letters that are neighbours in no token. Only a word's last fragment carries the
+mark that ends a word; a copy of the model without that mark encodes the others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from orderflow.llm.words import text_or_empty
@@ -45,17 +47,35 @@ def byte_of_char() -> dict[str, int]:
     return table
 
 
-def forced_cuts(vocabulary: dict[str, int]) -> str:
-    """Signs and digits that follow a letter inside no token."""
+def neighbours(vocabulary: dict[str, int]) -> np.ndarray:
+    """Which bytes follow which inside some token."""
     table = byte_of_char()
     inside = np.zeros((256, 256), bool)
     for token in vocabulary:
         codes = [table[c] for c in token.removesuffix(WORD_END) if c in table]
         inside[codes[:-1], codes[1:]] = True
+    return inside
+
+
+def forced_cuts(inside: np.ndarray) -> str:
+    """Signs and digits that follow a letter inside no token."""
     letters = [*range(97, 123)]
     return "".join(chr(b) for b in range(33, 127) if not chr(b).isalpha() and not inside[letters, b].any())
 
 
+def cuts_in_words(inside: np.ndarray) -> re.Pattern:
+    """Matches between two lower-case letters that are neighbours in no token."""
+    pairs = [f"(?<={chr(a)})(?={chr(b)})" for a in range(97, 123) for b in range(97, 123) if not inside[a, b]]
+    return re.compile("|".join(pairs) or "(?!)")
+
+
+def without_word_ends(model: dict) -> BPE:
+    """The model for fragments that more of the same word follows."""
+    vocabulary = {token: i for token, i in model["vocab"].items() if not token.endswith(WORD_END)}
+    merges = [(a, b) for a, b in model["merges"] if not b.endswith(WORD_END)]
+    return BPE(vocab=vocabulary, merges=merges)
+
+
 class FragmentEncoder:
     """Encodes and decodes Arrow arrays of texts with a word-level BPE model."""
 
@@ -71,13 +91,22 @@ class FragmentEncoder:
         self.special_ids = special
         # Separates fragments; encoded as itself, whatever stands around it.
         self.mark, self.mark_id = next(reversed(special.items()))
-        self.cuts = f"([A-Za-z])([{re.escape(forced_cuts(parsed['model']['vocab']))}])"
+        inside = neighbours(parsed["model"]["vocab"])
+        self.cuts = f"([A-Za-z])([{re.escape(forced_cuts(inside))}])"
+        self.word_cuts = cuts_in_words(inside)
+        self.inner_model = without_word_ends(parsed["model"])
         by_id = self.tokenizer.get_vocab(with_added_tokens=True)
         names: list[str | None] = [None] * (max(by_id.values()) + 1)
         for token, i in by_id.items():
             names[i] = token
         self.tokens = pa.array(names, pa.string())
 
+    def word_ids(self, word: str) -> list[int]:
+        """Ids of a word of lower-case ASCII letters, fragment by fragment."""
+        *inner, last = self.word_cuts.split(word)
+        tokens = [token for fragment in inner for token in self.inner_model.tokenize(fragment)]
+        return [token.id for token in (*tokens, *self.model.tokenize(last))]
+
     def _fragment_ids(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all fragments in a row, and where each one's begin."""
         if len(self.known) > KNOWN_WORDS:
@@ -90,7 +119,7 @@ class FragmentEncoder:
                 word = fragment.lower()
                 ids = self.known.get(word)
                 if ids is None:
-                    ids = self.known[word] = [token.id for token in self.model.tokenize(word)]
+                    ids = self.known[word] = self.word_ids(word)
                 found[i] = ids
             elif fragment:
                 others.append(i)

@@ -2,10 +2,11 @@
 
 import hashlib
 import os
+import random
 
 from tokenizers import Tokenizer
 
-from orderflow.llm.bpe import VOCABULARY, decode, encode, encoded_documents, load_model, round_trip
+from orderflow.llm.bpe import VOCABULARY, FragmentEncoder, decode, encode, encoded_documents, load_model, round_trip
 from orderflow.sources.tables import read_table
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -31,6 +32,16 @@ def test_encoding_equals_the_library(spark):
     assert encode(docs.limit(0), model).count() == 0
 
 
+def test_words_are_cut_between_letters_that_no_token_joins():
+    with open(PATH, encoding="utf-8") as file:
+        coder = FragmentEncoder(file.read())
+    assert coder.word_cuts.split("jazzqwerty") == ["jazz", "q", "werty"]
+    rng = random.Random(3)
+    words = ["".join(rng.choices("qzxjkvaeinst", k=rng.randrange(1, 14))) for _ in range(20_000)]
+    assert sum(len(coder.word_cuts.split(w)) > 2 for w in words) > 1000
+    assert all(coder.word_ids(w) == [t.id for t in coder.model.tokenize(w)] for w in words)
+
+
 def test_document_digests(spark, tables_dir):
     library = Tokenizer.from_file(PATH)
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
