@@ -12,6 +12,7 @@ number of combinations, not on the corpus. Only Spark SQL functions are used.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -21,6 +22,8 @@ from orderflow.llm.storage import broadcast_if_small, stored
 from orderflow.llm.words import SPACE_CLASS, text_or_empty
 from orderflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("source", "lang", "topic")
 
 # A topic is the first whose pattern the text contains.
@@ -64,6 +67,19 @@ def tempered_targets(cells: DataFrame, dimension: str, temperature: float = TEMP
     return shares.join(F.broadcast(total)).select(dimension, (F.col("power") / F.col("all_power")).alias("target"))
 
 
+def given_targets(cells: DataFrame, dimension: str, weights: Mapping[str | None, float]) -> DataFrame:
+    """Target share of each value of a dimension by ``weights``.
+
+    They needn't sum to one. Values that the corpus lacks leave their part to the
+    others; values without a weight get none of the mix.
+    """
+    known = [F.when(F.col(dimension).eqNullSafe(F.lit(value)), F.lit(float(w))) for value, w in weights.items()]
+    values = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+    weighted = values.select(dimension, F.coalesce(*known, F.lit(0.0)).alias("weight"))
+    total = weighted.agg(F.sum("weight").alias("all_weights"))
+    return weighted.join(F.broadcast(total)).select(dimension, F.try_divide("weight", "all_weights").alias("target"))
+
+
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """Scale the weights of cells until every marginal meets its target.
 
@@ -72,7 +88,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     Values without a target get none of the mix. Returns the cells with
     ``weight``, the factor on their tokens, scaled so that the weighted tokens
     sum to one. Targets that no weights can meet together (a source that has
-    only one language, say) leave the closest mix after ``MAX_SWEEPS``.
+    only one language, say) leave the closest mix after ``MAX_SWEEPS``, and a warning
+    in the log says how far it is off.
     """
     dims = list(targets)
     fitted = cells
@@ -96,6 +113,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
         worst = reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0]
         if worst is None or worst <= TOLERANCE:
             break
+    else:
+        log.warning("The closest mix misses a target share by %.4f", worst)
     return fitted.select(*dims, "tokens", (F.col("mass") / F.col("tokens")).alias("weight"))
 
 
@@ -134,21 +153,42 @@ def fill(raked: DataFrame, size: float) -> DataFrame:
                 fitted = _scaled(fitted, F.col(f"{dim}_goal"), [dim])
         fitted = stored(fitted, "mixing")
         gaps = [fitted.groupBy(dim).agg(F.abs(F.sum(held) - F.first(f"{dim}_goal")).alias("gap")).select("gap") for dim in DIMENSIONS]
-        if reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0] <= TOLERANCE * size:
+        worst = reduce(DataFrame.unionAll, gaps).agg(F.max("gap")).first()[0] / size
+        if worst <= TOLERANCE:
             break
+    else:
+        log.warning("A mix of %d tokens misses a share by %.4f", size, worst)
     return fitted.select(*raked.columns, (held / F.col("tokens")).alias("probability"))
 
 
-def sampling_plan(docs: DataFrame, temperature: float = TEMPERATURE, size: int | None = None) -> DataFrame:
+def sampling_plan(
+    docs: DataFrame,
+    temperature: float = TEMPERATURE,
+    size: int | None = None,
+    targets: Mapping[str, Mapping[str | None, float]] | None = None,
+) -> DataFrame:
     """Per cell: tokens, calibrated weight and the probability of a document.
 
     ``docs`` must have the dimensions and ``tokens``. The mix gets ``size``
     tokens, or all there are. By default it gets ``MIX_SHARE`` of them, and more
     if the weights can be met exactly by a larger mix that repeats no document.
+
+    ``targets`` may give the weight of each value of a dimension, such as
+    ``{"lang": {"en": 3, "de": 1}}``. Dimensions that it lacks follow the corpus,
+    flattened by ``temperature``.
     """
+    targets = targets or {}
+    if unknown := set(targets) - set(DIMENSIONS):
+        raise ValueError(f"no such dimensions: {sorted(unknown)}")
+    if any(w < 0 for weights in targets.values() for w in weights.values()):
+        raise ValueError("target weights must not be negative")
     cells = stored(docs.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    raked = stored(rake(cells, {dim: tempered_targets(cells, dim, temperature) for dim in DIMENSIONS}), "mixing")
-    tokens, top = raked.agg(F.sum("tokens"), F.max("weight")).first()
+    goals = {
+        dim: given_targets(cells, dim, targets[dim]) if dim in targets else tempered_targets(cells, dim, temperature)
+        for dim in DIMENSIONS
+    }
+    raked = stored(rake(cells, goals), "mixing")
+    tokens, top = raked.where("weight > 0").agg(F.sum("tokens"), F.max("weight")).first()
     if not tokens:
         return raked.withColumn("probability", F.lit(0.0))
     size = float(max(MIX_SHARE * tokens, 1 / top) if size is None else min(size, tokens))
@@ -157,15 +197,25 @@ def sampling_plan(docs: DataFrame, temperature: float = TEMPERATURE, size: int |
     return fill(raked, size)
 
 
-def described(docs: DataFrame) -> DataFrame:
+def described(docs: DataFrame, topic: Column | None = None) -> DataFrame:
     """``doc_id``, the dimensions and ``tokens`` of every document."""
-    return docs.select("doc_id", "source", "lang", topic_of(F.col("text")).alias("topic"), token_count(F.col("text")).alias("tokens"))
-
-
-def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, size: int | None = None) -> DataFrame:
+    topic = topic_of(F.col("text")) if topic is None else topic
+    return docs.select("doc_id", "source", "lang", topic.alias("topic"), token_count(F.col("text")).alias("tokens"))
+
+
+def mix(
+    docs: DataFrame,
+    temperature: float = TEMPERATURE,
+    seed: int = SEED,
+    size: int | None = None,
+    targets: Mapping[str, Mapping[str | None, float]] | None = None,
+    topic: Column | None = None,
+) -> DataFrame:
     """Draw documents so that the mix meets its target weights.
 
-    ``size`` is the mix's size in tokens; see ``sampling_plan`` for the default.
+    ``size`` is the mix's size in tokens, ``targets`` the weights to meet; see
+    ``sampling_plan`` for both and their defaults. ``topic`` names each
+    document's topic, such as a classifier's column; by default patterns do.
 
     Reads ``doc_id``, ``text``, ``source`` and ``lang``; returns the drawn rows
     with all their columns, and ``topic``, ``tokens`` and ``probability`` packed
@@ -176,12 +226,13 @@ def mix(docs: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED, siz
     source or language is a value of its own; null ids share one draw; a null
     text counts as one token; an empty table gives an empty mix.
     """
-    light = described(docs)
-    plan = sampling_plan(light, temperature, size).select(
+    topic = topic_of(F.col("text")) if topic is None else topic
+    light = described(docs, topic)
+    plan = sampling_plan(light, temperature, size, targets).select(
         *[F.col(d).alias(f"plan_{d}") for d in DIMENSIONS], "probability"
     )
     plan = broadcast_if_small(stored(plan, "mixing"), 256)
-    whole = docs.select(F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"), topic_of(F.col("text")).alias("topic"),
+    whole = docs.select(F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"), topic.alias("topic"),
                         token_count(F.col("text")).alias("tokens"))
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     same = [F.col(f"row.{d}" if d != "topic" else d).eqNullSafe(F.col(f"plan_{d}")) for d in DIMENSIONS]

@@ -50,6 +50,40 @@ def test_rare_cells_do_not_shrink_the_mix(spark):
     assert abs(sum(r.tokens * r.probability for r in larger) / total - 0.9) < 1e-3
 
 
+def fitted_by_hand(cells, targets):
+    """tokens of each cell after raking, as shares of the mix"""
+    mass = dict(cells)
+    for _ in range(500):
+        for place, dim in enumerate(DIMENSIONS):
+            has = Counter()
+            for cell, m in mass.items():
+                has[cell[place]] += m
+            goal = {v: targets[dim].get(v, 0) for v in has}
+            mass = {c: m * goal[c[place]] / sum(goal.values()) / has[c[place]] if has[c[place]] else 0 for c, m in mass.items()}
+    return mass
+
+
+def test_given_weights_equal_a_plain_fit(spark):
+    targets = {"source": {"web": 2, "books": 1, "absent": 5}, "lang": {"en": 0.5, None: 0.5}, "topic": {"x": 1, "y": 4}}
+    sizes = iter((900, 40, 310, 77, 120, 560, 35, 410, 66, 15, 230, 91))
+    cells = {(s, l, t): next(sizes) for s in ("web", "books", "mail") for l in ("en", None) for t in ("x", "y")}
+    docs = spark.createDataFrame([(*c, n) for c, n in cells.items()], "source string, lang string, topic string, tokens long")
+    want = fitted_by_hand(cells, targets)
+    plan = sampling_plan(docs, targets=targets).collect()
+    assert len(plan) == len(cells)
+    for r in plan:
+        assert abs(r.tokens * r.weight - want[tuple(r)[:3]]) < 2e-3
+        assert (r.probability == 0) == (r.source == "mail")
+
+
+def test_callers_set_topics_and_weights(spark):
+    rows = [(i, f"text {i}", "s", "en", ("news", "code", None)[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, label string")
+    drawn = Counter(r.label for r in mix(docs, targets={"topic": {"news": 3, "code": 1}}, topic=F.col("label")).collect())
+    assert set(drawn) == {"news", "code"} and abs(drawn["news"] / drawn["code"] - 3) < 0.6
+    assert mix(docs, targets={"topic": {"absent": 1}}).count() == 0
+
+
 def check_shards(rows, texts, shards=16):
     slots, sizes = defaultdict(list), Counter()
     for r in rows:
