@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import reason_label, strict_date
 from orderflow.operators.merge import ORDER_KEY
-from orderflow.sources.state import work_dir, write_snapshot
 from orderflow.operators.reconcile import (
     current_and_returns,
     order_return_flags,
-    orphans,
     reconcile,
 )
 
@@ -139,23 +137,26 @@ def lower_median(c: str) -> Column:
 
 
 def scorecard(current: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per seller: orders, return rate, distinct and orphan returns, median days."""
-    flags = order_return_flags(current, returns)
-    per_orders = flags.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("orders"), returned_count().alias("returned_orders")
+    """One row per seller: orders, return rate, distinct and orphan returns, median days.
+
+    Orders meet their returns once. A return matches one order at most, so
+    the orphans are all returns but the matched ones.
+    """
+    matched = reconcile(current, returns).select(
+        *ORDER_KEY,
+        "returned",
+        F.datediff("return_date", "order_date").alias("days"),
+        # An order has a row per return; it counts at its first.
+        (F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("returned")) == 1).alias("first"),
     )
-    orphan_counts = orphans(current, returns).groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("orphan_returns")
+    per_orders = matched.groupBy("seller_id").agg(
+        F.count_if("first").alias("orders"),
+        F.count_if(F.col("first") & F.col("returned")).alias("returned_orders"),
+        F.count_if("returned").alias("matched_returns"),
+        lower_median("days").cast("int").alias("median_days"),
     )
     per_returns = returns.groupBy("seller_id").agg(F.count(F.lit(1)).alias("distinct_returns"))
-    medians = days_to_return(reconcile(current, returns)).groupBy("seller_id").agg(
-        lower_median("days").cast("int").alias("median_days")
-    )
-    out = (
-        per_orders.join(per_returns, "seller_id", "full_outer")
-        .join(orphan_counts, "seller_id", "left")
-        .join(medians, "seller_id", "left")
-    )
+    out = per_orders.join(per_returns, "seller_id", "full_outer").fillna(0, ["distinct_returns", "matched_returns"])
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     returned = F.coalesce(F.col("returned_orders"), F.lit(0)).cast("bigint")
     return out.select(
@@ -163,8 +164,8 @@ def scorecard(current: DataFrame, returns: DataFrame) -> DataFrame:
         orders.alias("orders"),
         returned.alias("returned_orders"),
         F.when(orders > 0, _rate(returned, orders)).alias("return_rate"),
-        F.coalesce(F.col("distinct_returns"), F.lit(0)).cast("bigint").alias("distinct_returns"),
-        F.coalesce(F.col("orphan_returns"), F.lit(0)).cast("bigint").alias("orphan_returns"),
+        "distinct_returns",
+        (F.col("distinct_returns") - F.col("matched_returns")).alias("orphan_returns"),
         "median_days",
     )
 
@@ -253,16 +254,8 @@ def days_to_return_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_return_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One summary row per seller.
-
-    Current orders and distinct returns feed four branches here, so both are
-    stored once in the shared job folder and read back.
-    """
-    current, returns = current_and_returns(spark, tables_dir)
-    root = work_dir(spark, "scorecard")
-    current = spark.read.parquet(write_snapshot(current, root))
-    returns = spark.read.parquet(write_snapshot(returns, root))
-    return scorecard(current, returns)
+    """One summary row per seller."""
+    return scorecard(*current_and_returns(spark, tables_dir))
 
 
 def serial_returners(spark: SparkSession, tables_dir: str) -> DataFrame:
