@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 
+from pyspark.sql import functions as F
 
-from orderflow.operators.models import propensity, segments
+from orderflow.operators.models import FEATURES, examples, propensity, segments, target_encode
 from orderflow.operators.notifications import lag_quantiles
 from orderflow.operators.sketches import daily_distinct_customers
 
@@ -96,6 +99,25 @@ def test_propensity_learns_categories_of_products_seen_once(spark):
     assert len(shoes) + len(toys) == 400 and min(shoes) > max(toys)
 
 
+def test_encoding_leaves_out_the_own_fold_and_joins_once_per_feature(spark, capsys):
+    rows = [("S1", f"O{i}", f"C{i % 4}", "P1", "2024-01-01", "1", i % 3 == 0) for i in range(60)]
+    flags = spark.createDataFrame(
+        rows,
+        "seller_id string, order_id string, customer_id string, product_id string, "
+        "order_date string, quantity string, returned boolean",
+    )
+    data = examples(flags).collect()
+    encoded = target_encode(examples(flags), F.lit(0.3))
+    capsys.readouterr()
+    encoded.explain()
+    assert len(re.findall("Join ", capsys.readouterr().out)) == len(FEATURES)
+    got = {r.order_id: r.enc_customer_id for r in encoded.collect()}
+    for x in data:
+        seen = [y.label for y in data if y.customer_id == x.customer_id and not y.held_out and (x.held_out or y.fold != x.fold)]
+        rate = (sum(seen) + 20 * 0.3) / (len(seen) + 20)
+        assert abs(got[x.order_id] - math.log(rate / (1 - rate))) < 1e-9
+
+
 def test_segments_cover_every_customer_once(spark):
     rows = [("S1", f"O{i}", f"C{i % 50}", f"P{i % 7}", "2024-01-01", "1", i % 3 == 0) for i in range(500)]
     rows.append(("S1", "O-null", None, "P1", "2024-01-01", "1", False))
