@@ -160,6 +160,20 @@ def test_arriving_files_are_read_by_their_own_headers(spark, scratch):
     ]
 
 
+def test_columns_are_found_far_to_the_right(spark, scratch):
+    source, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
+    os.makedirs(source)
+    extra = jobs.FIRST_COLUMNS + 3
+    with open(os.path.join(source, "wide.csv"), "w") as file:
+        file.write("Customer ID," + "".join(f"x{i}," for i in range(extra)) + "Order ID,Note\n")
+        file.write("C1," + "," * extra + 'O1,""\n' + "C2," + "," * extra + ",\n")
+    got = jobs.ingest_lines(spark, source, source, jobs.ORDER_LINE_SCHEMA, out, ck)
+    assert set(map(tuple, got.collect())) == {
+        ("wide.csv", "O1", "C1", None, None, None, ""),
+        ("wide.csv", None, "C2", None, None, None, None),
+    }
+
+
 def test_a_file_with_too_many_columns_fails_the_stream(spark, scratch):
     source, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
     os.makedirs(source)
