@@ -13,7 +13,7 @@ from orderflow.sources.files import CSV_READ, restore_empty
 from orderflow.sources.upload import FEED_HEADERS, land, write_csv_files
 import pytest
 
-from orderflow.streaming import jobs
+from orderflow.streaming import changelog, jobs
 
 # Made-up order lines with awkward text: commas, quotes, line breaks, tabs,
 # surrounding spaces, non-ASCII, empty strings and nulls.
@@ -174,6 +174,27 @@ def test_columns_are_found_far_to_the_right(spark, scratch):
     }
 
 
+def test_matching_stores_only_what_a_batch_adds(spark, scratch, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
+    orders, returns = (os.path.join(scratch, "landing", feed, "seller=S1") for feed in ("orders", "returns"))
+    os.makedirs(orders)
+    os.makedirs(returns)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    # Made-up batches, one a run: O1 is returned before it is ordered, and ordered twice.
+    arrivals = [(returns, "r1", "O1"), (orders, "o1", "O1"), (orders, "o2", "O1"), (orders, "o3", "O2"), (returns, "r2", "O2")]
+    for folder, name, order in arrivals:
+        with open(os.path.join(folder, f"{name}.csv"), "w") as file:
+            file.write(f"Order ID\n{order}\n")
+        got = jobs.match_streams(spark, os.path.dirname(orders), os.path.dirname(returns), scratch, out, ck)
+    first = lambda feed, name: f"landing/{feed}/seller=S1/{name}.csv"
+    assert sorted(map(tuple, got.collect())) == [
+        ("S1", "O1", 2, 1, first("orders", "o1"), first("returns", "r1")),
+        ("S1", "O2", 1, 1, first("orders", "o3"), first("returns", "r2")),
+    ]
+    stored = spark.read.parquet(out).orderBy("batch_id")
+    assert [(r.order_lines, r.return_lines) for r in stored.collect()] == [(0, 1), (1, 0), (1, 0), (1, 0), (0, 1)]
+
+
 def test_a_file_with_too_many_columns_fails_the_stream(spark, scratch):
     source, out, ck = (os.path.join(scratch, x) for x in ("landing", "out", "ck"))
     os.makedirs(source)
