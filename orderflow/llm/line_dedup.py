@@ -13,8 +13,8 @@ of fixed size in which rare words may share a slot, however large the vocabulary
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ BLOCK_BITS = 15
 
 # Slots of the table that tells which words are still looked for, one byte each.
 WANTED_BITS = 22
+WANTED_MASK = np.uint64((1 << WANTED_BITS) - 1)
 
 # Text scanned at once by a worker, in bytes.
 SLICE_BYTES = 1 << 20
@@ -44,6 +45,9 @@ SLICE_BYTES = 1 << 20
 # Words that a worker holds before it hands on their counts.
 COUNTED_WORDS = 1 << 22
 
+# Postings that a worker compares at once, and more only if one word has more.
+HELD_POSTINGS = 1 << 17
+
 # Lines of one word that are compared in one place. Lines of a more common word
 # are dealt into blocks, and every two blocks meet in a group of their own.
 BLOCK_LINES = 10_000
@@ -140,16 +144,24 @@ def _pack_counts(rows):
     table = np.zeros(1 << BLOCK_BITS, np.uint8)
     # Exact up to 2, then growing with the logarithm.
     table[rows["slot"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = np.minimum(255, 1 + 6 * np.log2(rows["n"])).astype(np.uint8)
-    return pd.DataFrame({"block": [int(rows["slot"].iloc[0]) >> BLOCK_BITS], "packed": [table.tobytes()]})
+    return pd.DataFrame({"block": [int(rows["slot"].iloc[0]) >> BLOCK_BITS], "packed": [zlib.compress(table.tobytes(), 1)]})
+
 
+def word_count_table(texts: DataFrame) -> list[tuple[int, bytes]]:
+    """How common the words of each slot are, as numbered and compressed blocks.
 
-def word_count_table(texts: DataFrame) -> np.ndarray:
-    """How common the words of each slot are; 0 or 1 where at most one occurs."""
+    Most slots are empty unless the corpus is large. ``_unpacked`` makes the table.
+    """
     counts = texts.select("text").mapInArrow(_count_words, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     blocks = counts.groupBy(F.shiftright("slot", BLOCK_BITS)).applyInPandas(_pack_counts, "block int, packed binary")
+    return [(row.block, bytes(row.packed)) for row in blocks.toLocalIterator()]
+
+
+def _unpacked(blocks: list[tuple[int, bytes]]) -> np.ndarray:
+    """The whole word count table; 0 or 1 where at most one word occurs."""
     table = np.zeros(1 << SLOT_BITS, np.uint8)
-    for row in blocks.toLocalIterator():
-        table[row.block << BLOCK_BITS : (row.block + 1) << BLOCK_BITS] = np.frombuffer(row.packed, np.uint8)
+    for block, packed in blocks:
+        table[block << BLOCK_BITS : (block + 1) << BLOCK_BITS] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return table
 
 
@@ -170,13 +182,16 @@ def _prefixes(table, block_lines: int, sought=None):
     ``sought``, which tells the words looked for by their last bits, most others are left out.
     """
 
-    def postings(texts: pa.Array, left_out: pa.Array) -> list:
+    def postings(texts: pa.Array, left_out: pa.Array, counts: np.ndarray) -> list:
         found = ScannedWords(texts)
         found.find_lines()
         row = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(left_out), 0).to_numpy())
         skipped = (row << 32) | left_out.flatten().to_numpy()
         first = np.flatnonzero(np.diff(found.line, prepend=-1))
         wanted = ~np.isin((found.doc[first] << 32) | found.line_no[first], skipped)
+        if sought is not None and len(first):
+            # A line without any of the words gives no posting.
+            wanted &= np.logical_or.reduceat(sought.value[((found.hashes >> np.uint64(8)) & WANTED_MASK).astype(np.int64)], first)
         kept = np.flatnonzero(np.repeat(wanted, np.diff(first, append=len(found.line))))
         if not len(kept):
             return []
@@ -184,7 +199,7 @@ def _prefixes(table, block_lines: int, sought=None):
         hashes, slots = found.hashes[kept], found.slots[kept]
         number = np.cumsum(np.diff(found.line[kept], prepend=found.line[kept[0]]) != 0)
         line_bits = np.uint64(int(number[-1]).bit_length())
-        common = table.value[slots]
+        common = counts[slots]
         word = (common.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
         keys = word >> line_bits
         if line_bits:
@@ -210,36 +225,56 @@ def _prefixes(table, block_lines: int, sought=None):
             other = (np.arange(len(blocks)) - np.searchsorted(sent, sent))[split]
             own = (paired(bits[0], bits[1])[of[split]] % blocks[split].astype(np.uint64)).astype(int)
             meeting = np.minimum(own, other) * blocks[split] + np.maximum(own, other)
-            word[split] = paired(word[split], meeting.astype(np.uint64))
+            # The last bits stay, as they tell whether the word is looked for.
+            word[split] = (paired(word[split], meeting.astype(np.uint64)) & ~WANTED_MASK) | (word[split] & WANTED_MASK)
         if sought is not None:
-            chosen = sought.value[(word & np.uint64((1 << WANTED_BITS) - 1)).astype(np.int64)]
+            chosen = sought.value[(word & WANTED_MASK).astype(np.int64)]
             sent, of, word = sent[chosen], of[chosen], word[chosen]
         source = kept[order[sent]]
         values = [x.astype(np.int32) for x in (found.line_no[source], size[of], place[sent])] + [x[of].view(np.int64) for x in bits]
         return [found.doc[source], pa.array(word.view(np.int64)), *map(pa.array, values)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = _unpacked(table.value)
         for batch in batches:
             for lo, hi in slices(batch.column(2), SLICE_BYTES):
                 ids, keys, texts, left_out = (c.slice(lo, hi - lo) for c in batch.columns)
-                found = postings(texts, left_out)
+                found = postings(texts, left_out, counts)
                 if found:
                     yield pa.RecordBatch.from_arrays([*(c.take(pa.array(found[0])) for c in (ids, keys)), *found[1:]], POSTING)
 
     return run
 
 
+def _by_place(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The order of postings by word, document and line, and numbers that order their ids."""
+    ids = rows["doc_id"].combine_chunks()
+    if pa.types.is_integer(ids.type) and not ids.null_count:
+        doc = ids.to_numpy()
+    else:
+        doc = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    word = rows["word"].to_numpy()
+    order = np.lexsort((doc, word))
+    # Few lines with a common word are of one document; only these are sorted further.
+    same = (np.diff(word[order]) == 0) & (np.diff(doc[order]) == 0)
+    tied = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False))
+    among = order[tied]
+    order[tied] = among[np.lexsort([x[among] for x in (rows["line_no"].to_numpy(), rows["key"].to_numpy(), doc, word)])]
+    return order, doc
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each posting, the nearest earlier one of its word that may match.
 
-    Takes postings in order of word, document and line, and applies the limits of
-    ``_may_match``. Only the lines of one word are held at once, beside a batch.
+    Takes postings in order of word, and applies the limits of ``_may_match``. Not
+    much more than the lines of one word is held at once (see ``HELD_POSTINGS``).
     """
 
     def nearest(rows: pa.Table) -> pa.RecordBatch:
-        key, word, line_no, size, place, *summary = (rows[c].to_numpy() for c in POSTING[1:])
+        order, doc = _by_place(rows)
+        doc = doc[order]
+        key, word, line_no, size, place, *summary = (rows[c].to_numpy()[order] for c in POSTING[1:])
         summary = [bits.view(np.uint64) for bits in summary]
-        doc = rows["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
         index = np.arange(len(word))
         start = np.maximum.accumulate(np.where(np.diff(word, prepend=~word[:1]) != 0, index, 0))
         later, earlier, back = [], [], 1
@@ -255,26 +290,26 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             earlier.append(b[fits])
             back += 1
             seeking = a[~fits & (a - back >= start[a])]
-        later, earlier = (pa.array(np.concatenate([index[:0], *x])) for x in (later, earlier))
+        later, earlier = (pa.array(order[np.concatenate([index[:0], *x])]) for x in (later, earlier))
         other = rows.select(["doc_id", "key", "line_no"]).take(earlier).combine_chunks()
         rows = rows.take(later).combine_chunks()
         columns = [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in (*rows.columns, *other.columns)]
         return pa.RecordBatch.from_arrays(columns, [*POSTING, "other_id", "other_key", "other_line"])
 
-    held = None
+    held, n = [], 0
     for batch in batches:
-        if not len(batch):
+        held.append(batch)
+        n += len(batch)
+        if n < HELD_POSTINGS:
             continue
-        rows = pa.Table.from_batches([batch])
-        if held is not None:
-            rows = pa.concat_tables([held, rows])
+        rows = pa.Table.from_batches(held)
         word = rows["word"].to_numpy()
         cut = int(np.searchsorted(word, word[-1]))
         if cut:
             yield nearest(rows.slice(0, cut))
-        held = rows.slice(cut)
-    if held is not None:
-        yield nearest(held)
+        held, n = rows.slice(cut).to_batches(), n - cut
+    if n:
+        yield nearest(pa.Table.from_batches(held))
 
 
 def _may_match() -> Column:
@@ -325,7 +360,7 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     schema = f"doc_id {id_type}, key long, word long, line_no int, size int, place int, {', '.join(f'{bits} long' for bits in SUMMARY)}"
     texts = docs.select("doc_id", "key", "text", "left_out")
     postings = texts.mapInArrow(_prefixes(table, block_lines), schema)
-    in_order = postings.repartition("word").sortWithinPartitions("word", *AT)
+    in_order = postings.repartition("word").sortWithinPartitions("word")
     found = stored(in_order.mapInArrow(_candidates, f"{schema}, other_id {id_type}, other_key long, other_line int"), "line_dedup")
     at = F.struct(*AT)
     other = F.struct(*[F.col(o).alias(c) for o, c in zip(("other_id", "other_key", "other_line"), AT)])
@@ -334,7 +369,7 @@ def similar_lines(docs: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     left = found.withColumn("at", at).join(settled, F.col("at") == F.col("later"), "left_anti").select("at", *POSTING[2:])
     left = stored(left, "line_dedup")
     sought = np.zeros(1 << WANTED_BITS, bool)
-    slot = F.col("word").bitwiseAND(F.lit((1 << WANTED_BITS) - 1)).cast("int").alias("slot")
+    slot = F.col("word").bitwiseAND(F.lit(int(WANTED_MASK))).cast("int").alias("slot")
     sought[left.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
     sought = docs.sparkSession.sparkContext.broadcast(sought)
     again = texts.mapInArrow(_prefixes(table, block_lines, sought), schema)

@@ -3,7 +3,7 @@
 import random
 import re
 
-from orderflow.llm.line_dedup import documents_with_repeated_lines, remove_repeated_lines, repeated_lines, similar_lines
+from orderflow.llm.line_dedup import documents_with_repeated_lines, remove_repeated_lines, repeated_lines, similar_lines, word_count_table
 from orderflow.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def test_common_words_dealt_into_blocks(spark):
     texts = [(i, " ".join(f"w{k}" if rng.random() < 0.85 else f"r{rng.randrange(30)}" for k in range(10))) for i in range(150)]
     docs = spark.createDataFrame([(i, t, []) for i, t in texts], "doc_id long, text string, left_out array<int>")
     assert sorted(r.later.doc_id for r in similar_lines(docs, block_lines=20).collect()) == sorted(by_hand(texts))
+
+
+def test_word_counts_of_few_texts_take_little_room(spark):
+    docs = spark.createDataFrame([(f"a b c{i}",) for i in range(300)], "text string")
+    assert sum(len(packed) for _, packed in word_count_table(docs)) < 1 << 20
