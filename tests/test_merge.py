@@ -18,6 +18,7 @@ from orderflow.operators.merge import (
     merge_distinct_returns,
     merge_order_versions,
     order_versions,
+    single_versions,
 )
 from orderflow.sources.keyed_table import merge_rows, read_keyed
 
@@ -102,6 +103,21 @@ def test_versions_start_only_on_change(spark):
     assert rows[2].valid_to is None
 
 
+def test_versions_sort_the_lines_once(spark):
+    versions = order_versions(reduce(DataFrame.unionByName, batches_of_orders(spark)))
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_lines_can_be_merged_without_making_versions_first(spark):
+    parts = batches_of_orders(spark)
+    whole = reduce(DataFrame.unionByName, parts)
+    expected = as_set(order_versions(whole))
+    assert as_set(merge_order_versions(single_versions(whole))) == expected
+    stored = order_versions(parts[1])
+    assert as_set(merge_order_versions(stored.unionByName(single_versions(whole)))) == expected
+
+
 def test_late_batches_take_their_place_in_the_history(spark):
     day = lambda n: T0 + dt.timedelta(days=n)
     # O1 changes and changes back; O2 never changes.
