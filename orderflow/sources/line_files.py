@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,12 @@ class OpenFile:
         self.store.delete_file(self.hidden)
 
 
+def joined(lines: pa.Array) -> bytes:
+    """The lines as UTF-8 text, each with a line break after it."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines.cast(pa.binary()))
+    return pc.binary_join(whole, b"\n")[0].as_py() + b"\n"
+
+
 class LineFileWriter(DataSourceArrowWriter):
     def __init__(self, root: str):
         self.root = root
@@ -75,7 +82,7 @@ class LineFileWriter(DataSourceArrowWriter):
                         if current:
                             current.finish()
                         name, current = new, OpenFile(store, posixpath.join(folder, new))
-                    current.stream.write("".join(f"{x}\n" for x in batch.column("line").slice(lo, hi - lo).to_pylist()).encode())
+                    current.stream.write(joined(batch.column("line").slice(lo, hi - lo)))
             if current:
                 current.finish()
         except BaseException:
@@ -104,5 +111,6 @@ def write_line_files(lines: DataFrame, root: str) -> None:
     spark = lines.sparkSession
     ship_package(spark)
     spark.dataSource.register(LineFiles)
-    in_order = lines.select("file", "place", "line").repartition("file").sortWithinPartitions("file", "place")
+    # Names begin alike; their hashes are told apart sooner.
+    in_order = lines.select("file", "place", "line").repartition("file").sortWithinPartitions(F.xxhash64("file"), "file", "place")
     in_order.select("file", F.coalesce("line", F.lit("")).alias("line")).write.format("line_files").option("root", qualified(spark, root)).mode("append").save()

@@ -14,6 +14,8 @@ between two looks makes a difference.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,14 @@ from orderflow.plans.publish import read_published_dataset, replace_sellers
 from orderflow.sources.files import qualified
 from orderflow.sources.folder import batch_file_lines, with_headers
 from orderflow.streaming import changelog
-from orderflow.streaming.jobs import FILES_PER_BATCH, MAX_FILE_AGE, run_available_now
+from orderflow.streaming.jobs import MAX_FILE_AGE, run_available_now
+
+# Upper bound on files per micro-batch. A seller is rebuilt at most once in each, however
+# many of its files arrived, so a backlog is best taken in few large steps. Their paths
+# are held by the driver.
+FILES_PER_BATCH = 20_000
+# Tasks that look up the files of a micro-batch; by default each file gets one.
+LISTING_TASKS = 64
 
 FILE_SCHEMA = T.StructType(
     [
@@ -59,6 +68,21 @@ def last_good_pairs(files: DataFrame) -> DataFrame:
     return good.groupBy("seller_id").agg(pair.alias("pair")).select("seller_id", "pair.orders_path", "pair.returns_path")
 
 
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside look up many files in each listing task."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    saved = spark.conf.get(key, None)
+    spark.conf.set(key, LISTING_TASKS)
+    try:
+        yield
+    finally:
+        if saved is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, saved)
+
+
 def _rebuild(batch: DataFrame, batch_id: int, root: str, output: str, state: str) -> None:
     spark = batch.sparkSession
     arrived = batch.where("seller_id IS NOT NULL AND feed IS NOT NULL")
@@ -110,7 +134,8 @@ def publish_on_file_drop(spark: SparkSession, root: str, output: str, state: str
         F.col("modificationTime").alias("modified"),
         F.col("_metadata.file_path").alias("uri"),
     )
-    run_available_now(files.writeStream.foreachBatch(lambda batch, n: _rebuild(batch, n, root, output, state)), checkpoint)
+    with _few_listing_tasks(spark):
+        run_available_now(files.writeStream.foreachBatch(lambda batch, n: _rebuild(batch, n, root, output, state)), checkpoint)
     try:
         return read_published_dataset(spark, output)
     except FileNotFoundError:

@@ -81,6 +81,15 @@ def test_dropped_files_give_the_same_however_often_one_looks(spark, scratch, loo
     assert sorted(map(tuple, publish_on_file_drop(spark, root, *places).collect())) == sorted(map(tuple, rows))
 
 
+def test_a_backlog_rebuilds_its_sellers_once(spark, scratch):
+    root, *places = (os.path.join(scratch, x) for x in ("landing", "out", "state", "checkpoint"))
+    # Made-up uploads: many corrected orders files of one seller.
+    orders = [(2, f"orders/seller=S1/{i:04}.csv", ORDERS + f"O{i},C1,2024-01-01\n") for i in range(1001)]
+    drop(root, [(1, "returns/seller=S1/a.csv", RETURNS), *orders])
+    assert ids(publish_on_file_drop(spark, root, *places)) == [("S1", "O1000", None)]
+    assert [x for x in os.listdir(places[1]) if x.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_landed_batches_can_be_published(spark, scratch):
     day = dt.datetime(2024, 3, 1)
     uploads = spark.createDataFrame(
