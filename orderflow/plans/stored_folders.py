@@ -63,16 +63,12 @@ def column_profile(spark: SparkSession, database: str, formats: dict[str, str])
     parts = []
     for table, fmt in formats.items():
         rows = spark.table(f"{database}.{table}")
-        counts = [F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values")).alias(f"c{i}") for i, c in enumerate(map(rows.__getitem__, rows.columns))]
-        one = rows.agg(F.count(F.lit(1)).alias("row_count"), *counts)
-        columns = [
-            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), f"c{i}.filled", f"c{i}.distinct_values")
-            for i, f in enumerate(rows.schema)
-        ]
-        each = one.select("row_count", F.explode(F.array(*columns)).alias("x"))
-        parts.append(
-            each.where("x.filled > 0").select(
-                F.lit(table).alias("table_name"), "x.column_name", F.lit(fmt).alias("format"), "x.data_type", "row_count", "x.filled", "x.distinct_values"
+        for field in rows.schema:
+            # Column by column, as distinct counts of several at once repeat each row for each.
+            values = rows.groupBy(rows[field.name].alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            counts = values.agg(
+                F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values")
             )
-        )
+            names = {"table_name": table, "column_name": field.name, "format": fmt, "data_type": field.dataType.simpleString()}
+            parts.append(counts.where("filled > 0").select(*[F.lit(v).alias(k) for k, v in names.items()], *counts.columns))
     return reduce(DataFrame.unionByName, parts)

@@ -24,7 +24,10 @@ def test_folders_become_tables_with_all_columns(spark, scratch):
     assert formats == {"parts": "parquet", "notes": "json", "flags": "orc", "rows": "csv"}
     assert sorted(map(tuple, spark.table("folder_check.parts").select("n", "x", "price").collect())) == [(1, "a", None), (2, None, 0.5)]
     assert sorted(map(tuple, spark.table("folder_check.rows").select("id", "t").collect())) == [(1, "x"), (2, "")]
-    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in column_profile(spark, "folder_check", formats).collect()}
+    profiled = column_profile(spark, "folder_check", formats)
+    # No row is repeated for each column.
+    assert "Expand" not in profiled._jdf.queryExecution().executedPlan().toString()
+    profile = {(r.table_name, r.column_name): tuple(r)[2:] for r in profiled.collect()}
     assert profile[("notes", "name")] == ("json", "string", 2, 2, 2)
     assert profile[("parts", "price")] == ("parquet", "double", 2, 1, 1)
     assert profile[("flags", "flag")] == ("orc", "boolean", 1, 1, 1)
